@@ -4,9 +4,10 @@ Records and keys form a bipartite graph: a record is linked to each of its
 keys, never to the other records of a key, so a key shared by millions of
 records costs millions of edges rather than all pairs. Labels start as the
 record's own id and are propagated as minima, record -> key -> record, until
-nothing changes; each round is two aggregations with map-side combining, and
-its labels are checkpointed to the shared checkpoint folder so the lineage
-stays one round long and a lost executor recomputes at most one round.
+nothing changes; each round is two aggregations with map-side combining plus
+a pointer-jumping join, and its labels are checkpointed to the shared
+checkpoint folder so the lineage stays one round long and a lost executor
+recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carlot.workspace import checkpoint_root
+from carlot.workspace import materialize
 
 
 def min_label_components(nodes: DataFrame, memberships: DataFrame, node: str = "id",
@@ -25,20 +26,23 @@ def min_label_components(nodes: DataFrame, memberships: DataFrame, node: str = "
     ``(node, key)`` rows with non-null keys. Nodes without keys are their own
     cluster.
     """
-    checkpoint_root(nodes.sparkSession)
-    links = memberships.select(F.col(node).alias("n"), F.col("key")).distinct()
-    labels = nodes.select(F.col(node).alias("n"), F.col(node).alias("label")).checkpoint()
+    links = materialize(memberships.select(F.col(node).alias("n"), F.col("key")).distinct())
+    labels = materialize(nodes.select(F.col(node).alias("n"), F.col(node).alias("label")))
     for _ in range(max_rounds):
         key_min = links.join(labels, "n").groupBy("key").agg(F.min("label").alias("key_label"))
         node_min = links.join(key_min, "key").groupBy("n").agg(F.min("key_label").alias("via_key"))
         step = labels.join(node_min, "n", "left").select(
-            "n", F.least("label", F.coalesce("via_key", "label")).alias("label"),
-            (F.col("via_key") < F.col("label")).alias("moved"))
-        step = step.checkpoint()
+            "n", "label", F.least("label", F.coalesce("via_key", "label")).alias("new_label"))
+        # Pointer jumping: a label is itself a node of the same cluster, so take
+        # that node's label too; chains then shorten by doubling each round.
+        hop = step.select(F.col("n").alias("hop_n"), F.col("new_label").alias("hop_label"))
+        step = step.join(hop, step["new_label"] == hop["hop_n"], "left").select(
+            "n", F.least("new_label", F.coalesce("hop_label", "new_label")).alias("new_label"), "label")
+        step = materialize(step.select("n", F.col("new_label").alias("label"),
+                                       (F.col("new_label") < F.col("label")).alias("moved")))
+        labels = step.select("n", "label")
         if step.where("moved").isEmpty():
-            labels = step.select("n", "label")
             break
-        labels = step.select("n", "label")
     else:
         raise RuntimeError(f"labels still moving after {max_rounds} rounds")
     return labels.select(F.col("n").alias(node), F.col("label").alias("cluster_id"))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from carlot.functions.dates import date_range, parse_run_date, split_date, stamp_load_date
 from carlot.schemas import LAKE_PARTITION_COLUMNS
-from carlot.workspace import checkpoint_root
+from carlot.workspace import materialize
 
 # Error classes that mean "there is no lake yet", as opposed to a broken one.
 _NO_LAKE_ERRORS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
@@ -150,8 +150,7 @@ def replay_ingest(source: DataFrame, runs, key: str = "id", ts: str = "created_a
     """
     # The plan is a few hundred rows; checkpointing it once (to the shared
     # checkpoint folder) spares every later use its own aggregate and windows.
-    checkpoint_root(source.sparkSession)
-    plan = load_plan(source, runs, key, ts, catch_late).checkpoint()
+    plan = materialize(load_plan(source, runs, key, ts, catch_late))
     loaded = _with_plan(source, plan, ts).where(
         F.col("mark").isNull() | (F.col(key) > F.col("mark")))
     # Repeated keys are identical copies, so an exact-row distinct removes them
@@ -168,8 +167,7 @@ def replay_daily(source: DataFrame, start, end, **kwargs) -> DataFrame:
 
 def missed_rows(source: DataFrame, runs, key: str = "id", ts: str = "created_at") -> DataFrame:
     """Distinct rows the insert-only runs never load, with the mark that hid each one."""
-    checkpoint_root(source.sparkSession)
-    plan = load_plan(source, runs, key, ts).checkpoint()
+    plan = materialize(load_plan(source, runs, key, ts))
     return (_with_plan(source.select(key, ts), plan, ts)
             .where(F.col("mark").isNotNull() & (F.col(key) <= F.col("mark")))
             .select(key, ts, "mark").distinct())

@@ -100,13 +100,18 @@ def backfill(spark: SparkSession, sources: dict[str, DataFrame], layout: Layout,
         write_lake_balanced(replay_ingest(sources[t], runs), layout.lake(t))
     lakes = {t: read_lake(spark, layout, t) for t in ("customers", "car_models", "dealer_transactions", "reviews")}
     for name, (spec, table, _) in FACTS.items():
-        classified = fx.classify_facts(lakes[table], lakes["customers"], lakes["car_models"], spec, scope)
-        fact = classified.where(F.col("reject_reason").isNull()).select(*spec.columns)
-        write_partitions(fact.hint("rebalance", *spec.partition_columns), layout.fact(name),
-                         spec.partition_columns)
-        rejects = classified.where(F.col("reject_reason").isNotNull()).select(
-            spec.key_alias, "load_date", F.col("reject_reason").alias("reason"))
-        write_partitions(rejects, layout.rejects(name), ["load_date"])
+        # Both the fact and its rejects come from one join; keep it for the second write.
+        classified = fx.classify_facts(lakes[table], lakes["customers"], lakes["car_models"], spec,
+                                       scope).persist()
+        try:
+            fact = classified.where(F.col("reject_reason").isNull()).select(*spec.columns)
+            write_partitions(fact.hint("rebalance", *spec.partition_columns), layout.fact(name),
+                             spec.partition_columns)
+            rejects = classified.where(F.col("reject_reason").isNotNull()).select(
+                spec.key_alias, "load_date", F.col("reject_reason").alias("reason"))
+            write_partitions(rejects, layout.rejects(name), ["load_date"])
+        finally:
+            classified.unpersist()
 
 
 def batch_report(spark: SparkSession, layout: Layout, runs) -> DataFrame:

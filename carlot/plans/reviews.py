@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carlot.functions.text import explode_tokens, tokens
 from carlot.operators.ranking import distribution, latest_snapshot, share, top_k
 from carlot.plans.warehouse import REVIEW_FACT_CUMULATIVE_SQL, Warehouse
-from carlot.workspace import checkpoint_root
+from carlot.workspace import materialize
 
 PREFIX = "review_"
 
@@ -61,8 +61,7 @@ def review_page(rv: DataFrame) -> DataFrame:
         F.grouping_id().alias("gid"))
     # One row per rating, model name or word: checkpointed so the sections
     # below read this result instead of the snapshot again.
-    checkpoint_root(rv.sparkSession)
-    agg = agg.checkpoint()
+    agg = materialize(agg)
     # Bits of gid, highest first: rating, model_name, word (1 = rolled up).
     per_rating = agg.where("gid = 3").select("rating", F.col("reviews").alias("n"))
     per_model = agg.where("gid = 5").select("model_name", "avg_rating", F.col("reviews").alias("n"))

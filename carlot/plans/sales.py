@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carlot.operators.ranking import distribution, latest_snapshot, share, top_k, with_share
 from carlot.plans.warehouse import TRANSACTION_FACT_CUMULATIVE_SQL, Warehouse
-from carlot.workspace import checkpoint_root
+from carlot.workspace import materialize
 
 PREFIX = "transaction_"
 
@@ -59,8 +59,7 @@ def sales_page(tx: DataFrame) -> DataFrame:
         F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
     # One row per model name or payment method: checkpointed so the sections
     # below read this small result instead of the snapshot again.
-    checkpoint_root(tx.sparkSession)
-    agg = agg.checkpoint()
+    agg = materialize(agg)
     per_model = agg.where("gid = 1").select("model_name", "revenue", "n")
     per_method = agg.where("gid = 2").select("payment_method", "n")
     # A global aggregate of the per-model rows: one row even for an empty snapshot.

@@ -37,3 +37,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A folder path, unused so far, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
+
+    Cuts the lineage so later uses (and recovery from a lost executor) read
+    the written rows instead of recomputing the plan that produced them.
+    """
+    checkpoint_root(df.sparkSession)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

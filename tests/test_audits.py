@@ -26,3 +26,12 @@ CASES = [
 def test_matches_reference_sql(spark, scale, query, sql):
     folder = data_dir(scale)
     assert_same_rows(query(spark, folder), sql, folder)
+
+
+def test_components_follow_long_chains(spark):
+    from carlot.operators.components import min_label_components
+    # A made-up chain 0-1-2-...-39 where neighbours share one key, plus a lone node.
+    links = [(i, f"k{i}") for i in range(40)] + [(i + 1, f"k{i}") for i in range(39)]
+    nodes = spark.createDataFrame([(i,) for i in range(41)], "id long")
+    got = dict(min_label_components(nodes, spark.createDataFrame(links, "id long, key string")).collect())
+    assert all(got[i] == 0 for i in range(40)) and got[40] == 40
