@@ -75,7 +75,7 @@ def incremental_ingest(spark: SparkSession, source: DataFrame, lake_path: str, r
     """
     day = parse_run_date(run_date)
     mark = high_water_mark(read_lake_or_none(spark, lake_path), key)
-    pending = new_rows(visible_rows(source, day, ts), mark, key).distinct()
+    pending = new_rows(visible_rows(source, day, ts), mark, key).dropDuplicates([key])
     pending = pending.persist()
     try:
         n = pending.count()
@@ -153,9 +153,10 @@ def replay_ingest(source: DataFrame, runs, key: str = "id", ts: str = "created_a
     plan = materialize(load_plan(source, runs, key, ts, catch_late))
     loaded = _with_plan(source, plan, ts).where(
         F.col("mark").isNull() | (F.col(key) > F.col("mark")))
-    # Repeated keys are identical copies, so an exact-row distinct removes them
-    # with a map-side hash aggregate instead of sorting every row by key.
-    loaded = loaded.select(*source.columns, "load_date").distinct()
+    # One row per key. De-duplicating on the key alone keeps the lake's key
+    # unique and lets Spark read only the columns a consumer uses; its hash
+    # partitioning by key also serves later joins on the key.
+    loaded = loaded.select(*source.columns, "load_date").dropDuplicates([key])
     return loaded.select(*source.columns, *split_date(F.col("load_date")).values()).toDF(
         *source.columns, *LAKE_PARTITION_COLUMNS)
 
