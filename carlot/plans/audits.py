@@ -45,10 +45,17 @@ def transaction_checks(transactions: DataFrame, customers: DataFrame, car_models
     return checked.select(*tx.columns, reason.alias("reason"))
 
 
-def write_checked(checked: DataFrame, passed_path: str, quarantine_path: str) -> None:
-    """Write passing rows and quarantined rows (with their reason) to separate folders."""
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(passed_path)
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+def write_checked(checked: DataFrame, passed_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
+    """Write passing rows and quarantined rows (with their reason) to separate folders.
+
+    ``checked`` is persisted for the two writes, so the checks run once.
+    """
+    checked = checked.persist()
+    try:
+        checked.where(F.col("reason").isNull()).drop("reason").write.mode(mode).parquet(passed_path)
+        checked.where(F.col("reason").isNotNull()).write.mode(mode).parquet(quarantine_path)
+    finally:
+        checked.unpersist()
 
 
 def repeated_submissions(reviews: DataFrame) -> DataFrame:

@@ -60,7 +60,27 @@ def test_transactions_reviews_service(spark):
     assert sh.join(models, "model_id", "left_anti").count() == 0
 
 
-@pytest.mark.parametrize("bits", [1, 4, 16])
+def test_employees(spark):
+    df = sy.synth_employees(spark, data_dir("sf0.01"))
+    assert df.count() == read_source(spark, data_dir("sf0.01"), "employees").count()
+    assert df.where("position NOT IN ('Manager', 'Salesperson', 'Technician', 'Administrator', 'Accountant') "
+                    "OR hire_date < DATE'2000-01-01' OR hire_date > DATE'2023-12-31'").count() == 0
+
+
+def test_validated_rows_split_into_two_outputs(spark, tmp_path):
+    from carlot.plans import audits
+    folder = data_dir("odd")
+    checked = audits.transaction_checks(read_source(spark, folder, "dealer_transactions"),
+                                        read_source(spark, folder, "customers"),
+                                        read_source(spark, folder, "car_models"))
+    audits.write_checked(checked, str(tmp_path / "passed"), str(tmp_path / "quarantine"))
+    passed = spark.read.parquet(str(tmp_path / "passed"))
+    held = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert passed.count() + held.count() == checked.count()
+    assert held.where("reason IS NULL").count() == 0 and "reason" not in passed.columns
+
+
+@pytest.mark.parametrize("bits", [None, 1, 4, 16])
 def test_dense_index_is_a_bijection(spark, bits):
     parent = spark.range(0, 3000, 7).withColumn("id", F.col("id") * 3 + 11)
     idx = synth.dense_key_index(parent, bucket_bits=bits)
