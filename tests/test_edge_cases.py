@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from carlot.functions.dates import stamp_load_date
 from carlot.operators import facts as fx
