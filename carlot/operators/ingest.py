@@ -56,12 +56,24 @@ def read_lake_or_none(spark: SparkSession, lake_path: str) -> DataFrame | None:
         raise
 
 
-def high_water_mark(lake: DataFrame | None, key: str = "id"):
-    """Largest key in the lake; None for a first load. A lake without the key is an error."""
+def high_water_mark(lake: DataFrame | None, key: str = "id", newest_only: bool = True):
+    """Largest key in the lake; None for a first load. A lake without the key is an error.
+
+    Every insert-only run loads keys above all keys loaded before it, so the
+    largest key lies in the newest load date: with ``newest_only`` the mark is
+    read from that one partition (found from folder names alone) instead of
+    scanning the key column of the whole history.
+    """
     if lake is None:
         return None
     if key not in lake.columns:
         raise ValueError(f"lake has no {key!r} column; refusing to ingest into it")
+    if newest_only and all(c in lake.columns for c in LAKE_PARTITION_COLUMNS):
+        newest = lake.agg(F.max(F.struct(*LAKE_PARTITION_COLUMNS)).alias("k")).first()["k"]
+        if newest is None:
+            return None
+        y, m, d = LAKE_PARTITION_COLUMNS
+        lake = lake.where((F.col(y) == newest[0]) & (F.col(m) == newest[1]) & (F.col(d) == newest[2]))
     return lake.agg(F.max(key)).first()[0]
 
 

@@ -112,3 +112,12 @@ def test_empty_day_scan(spark, tmp_path):
 def test_stored_tables_match_reference_sql(spark, query, sql):
     folder = data_dir("odd")
     assert_same_rows(query(spark, folder), sql, folder)
+
+
+def test_mark_from_newest_partition_equals_full_scan(spark, sources, tmp_path):
+    from carlot.operators.ingest import high_water_mark
+    layout = daily.Layout(str(tmp_path))
+    for d in RUNS[:3]:
+        incremental_ingest(spark, sources["dealer_transactions"], layout.lake("dealer_transactions"), d)
+    lake = spark.read.parquet(layout.lake("dealer_transactions"))
+    assert high_water_mark(lake) == high_water_mark(lake, newest_only=False) == lake.agg(F.max("id")).first()[0]
