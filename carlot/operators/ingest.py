@@ -109,43 +109,55 @@ def write_lake_balanced(df: DataFrame, lake_path: str) -> None:
         *LAKE_PARTITION_COLUMNS).mode("append").parquet(lake_path)
 
 
-def _run_calendar(spark: SparkSession, runs: list[dt.date]) -> DataFrame:
+def _run_calendar(spark: SparkSession, runs: list[dt.date], tables) -> DataFrame:
+    """``(table, run_date, prev_run)`` for every table and run: built from the parameters alone."""
     ordered = sorted(set(runs))
-    rows = [(r, ordered[i - 1] if i else None) for i, r in enumerate(ordered)]
-    return spark.createDataFrame(rows, "run_date date, prev_run date")
+    rows = [(t, r, ordered[i - 1] if i else None) for t in tables for i, r in enumerate(ordered)]
+    return spark.createDataFrame(rows, "table string, run_date date, prev_run date")
 
 
-def load_plan(source: DataFrame, runs, key: str = "id", ts: str = "created_at",
-              catch_late: bool = False) -> DataFrame:
-    """Per commit day: the run that first sees it (``load_date``) and the mark it must beat.
+def load_plans(sources: dict[str, DataFrame], runs, key: str = "id", ts: str = "created_at",
+               catch_late: bool = False) -> DataFrame:
+    """Per table and commit day: the run that first sees it (``load_date``) and the mark to beat.
 
-    One row per calendar day that has commits up to the last run, so the
-    result stays small however large the table is. ``mark`` is null for
-    rows the run loads unconditionally (the first run, or ``catch_late``).
+    ``(table, commit_day, load_date, mark)`` with one row per table and
+    calendar day that has commits up to the last run, so the result stays
+    small however large the tables are; the windows run per table. ``mark`` is
+    null for rows the run loads unconditionally (the first run, or
+    ``catch_late``). Several tables share one aggregation job.
     """
-    spark = source.sparkSession
-    runs = [parse_run_date(r) for r in runs]
-    calendar = _run_calendar(spark, runs)
-    per_day = source.groupBy(F.to_date(ts).alias("day")).agg(F.max(key).alias("day_max"))
-    timeline = per_day.select("day", "day_max", F.lit(False).alias("is_run")).unionByName(
-        calendar.select(F.col("run_date").alias("day"), F.lit(None).cast("long").alias("day_max"),
-                        F.lit(True).alias("is_run")))
+    spark = next(iter(sources.values())).sparkSession
+    calendar = _run_calendar(spark, [parse_run_date(r) for r in runs], list(sources))
+    per_day = None
+    for name, source in sources.items():
+        part = source.groupBy(F.to_date(ts).alias("day")).agg(F.max(key).alias("day_max")) \
+            .select(F.lit(name).alias("table"), "day", "day_max", F.lit(False).alias("is_run"))
+        per_day = part if per_day is None else per_day.unionByName(part)
+    run_rows = calendar.select("table", F.col("run_date").alias("day"), F.lit(None).cast("long").alias("day_max"),
+                               F.lit(True).alias("is_run"))
+    timeline = per_day.unionByName(run_rows)
     # Commits of a day sort before that day's run, which sees them.
-    past = Window.orderBy("day", "is_run").rowsBetween(Window.unboundedPreceding, 0)
-    future = Window.orderBy("day", "is_run").rowsBetween(0, Window.unboundedFollowing)
+    order = Window.partitionBy("table").orderBy("day", "is_run")
     timeline = timeline.withColumns({
-        "mark_after": F.max("day_max").over(past),
-        "next_run": F.min(F.when(F.col("is_run"), F.col("day"))).over(future),
+        "mark_after": F.max("day_max").over(order.rowsBetween(Window.unboundedPreceding, 0)),
+        "next_run": F.min(F.when(F.col("is_run"), F.col("day"))).over(
+            order.rowsBetween(0, Window.unboundedFollowing)),
     })
-    marks = timeline.where("is_run").select(F.col("day").alias("prev_run"), "mark_after")
-    runs_df = calendar.join(marks, "prev_run", "left").select(
-        "run_date", "prev_run", F.col("mark_after").alias("mark"))
+    marks = timeline.where("is_run").select("table", F.col("day").alias("prev_run"), "mark_after")
+    runs_df = calendar.join(marks, ["table", "prev_run"], "left").select(
+        "table", "run_date", F.col("mark_after").alias("mark"))
     plan = (timeline.where(~F.col("is_run") & F.col("next_run").isNotNull())
-            .select(F.col("day").alias("commit_day"), F.col("next_run").alias("run_date"))
-            .join(runs_df, "run_date"))
+            .select("table", F.col("day").alias("commit_day"), F.col("next_run").alias("run_date"))
+            .join(runs_df, ["table", "run_date"]))
     if catch_late:
         plan = plan.withColumn("mark", F.lit(None).cast("long"))
-    return plan.select("commit_day", F.col("run_date").alias("load_date"), "mark")
+    return plan.select("table", "commit_day", F.col("run_date").alias("load_date"), "mark")
+
+
+def load_plan(source: DataFrame, runs, key: str = "id", ts: str = "created_at",
+              catch_late: bool = False) -> DataFrame:
+    """``load_plans`` for a single table, without the table column."""
+    return load_plans({"t": source}, runs, key, ts, catch_late).drop("table")
 
 
 def _with_plan(source: DataFrame, plan: DataFrame, ts: str) -> DataFrame:
@@ -153,6 +165,18 @@ def _with_plan(source: DataFrame, plan: DataFrame, ts: str) -> DataFrame:
     return source.join(F.broadcast(plan), F.to_date(F.col(ts)) == plan["commit_day"], "inner")
 
 
+def replay_with_plan(source: DataFrame, plan: DataFrame, key: str = "id", ts: str = "created_at") -> DataFrame:
+    """Apply a table's load plan: source columns plus year, month, day of the load date."""
+    loaded = _with_plan(source, plan.select("commit_day", "load_date", "mark"), ts).where(
+        F.col("mark").isNull() | (F.col(key) > F.col("mark")))
+    # One row per key. De-duplicating on the key alone keeps the lake's key
+    # unique and lets Spark read only the columns a consumer uses; its hash
+    # partitioning by key also serves later joins on the key.
+    loaded = loaded.select(*source.columns, "load_date").dropDuplicates([key])
+    return loaded.select(*source.columns, *split_date(F.col("load_date")).values()).toDF(
+        *source.columns, *LAKE_PARTITION_COLUMNS)
+
+
 def replay_ingest(source: DataFrame, runs, key: str = "id", ts: str = "created_at",
                   catch_late: bool = False) -> DataFrame:
     """The lake that the daily runs on ``runs`` leave: source columns plus year, month, day.
@@ -162,15 +186,15 @@ def replay_ingest(source: DataFrame, runs, key: str = "id", ts: str = "created_a
     """
     # The plan is a few hundred rows; checkpointing it once (to the shared
     # checkpoint folder) spares every later use its own aggregate and windows.
-    plan = materialize(load_plan(source, runs, key, ts, catch_late))
-    loaded = _with_plan(source, plan, ts).where(
-        F.col("mark").isNull() | (F.col(key) > F.col("mark")))
-    # One row per key. De-duplicating on the key alone keeps the lake's key
-    # unique and lets Spark read only the columns a consumer uses; its hash
-    # partitioning by key also serves later joins on the key.
-    loaded = loaded.select(*source.columns, "load_date").dropDuplicates([key])
-    return loaded.select(*source.columns, *split_date(F.col("load_date")).values()).toDF(
-        *source.columns, *LAKE_PARTITION_COLUMNS)
+    return replay_with_plan(source, materialize(load_plan(source, runs, key, ts, catch_late)), key, ts)
+
+
+def replay_many(sources: dict[str, DataFrame], runs, key: str = "id", ts: str = "created_at",
+                catch_late: bool = False) -> dict[str, DataFrame]:
+    """``replay_ingest`` for several tables, planning all of them in one job."""
+    plans = materialize(load_plans(sources, runs, key, ts, catch_late))
+    return {name: replay_with_plan(src, plans.where(F.col("table") == name), key, ts)
+            for name, src in sources.items()}
 
 
 def replay_daily(source: DataFrame, start, end, **kwargs) -> DataFrame:
@@ -178,10 +202,12 @@ def replay_daily(source: DataFrame, start, end, **kwargs) -> DataFrame:
     return replay_ingest(source, date_range(start, end), **kwargs)
 
 
-def missed_rows(source: DataFrame, runs, key: str = "id", ts: str = "created_at") -> DataFrame:
+def missed_rows(source: DataFrame, runs, key: str = "id", ts: str = "created_at",
+                plan: DataFrame | None = None) -> DataFrame:
     """Distinct rows the insert-only runs never load, with the mark that hid each one."""
-    plan = materialize(load_plan(source, runs, key, ts))
-    return (_with_plan(source.select(key, ts), plan, ts)
+    if plan is None:
+        plan = materialize(load_plan(source, runs, key, ts))
+    return (_with_plan(source.select(key, ts), plan.select("commit_day", "load_date", "mark"), ts)
             .where(F.col("mark").isNotNull() & (F.col(key) <= F.col("mark")))
             .select(key, ts, "mark").distinct())
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from carlot.functions.dates import date_range
 from carlot.functions.text import WHITESPACE_CLASS, normalized_email, phone_digits, strip_whitespace
 from carlot.operators.components import min_label_components
-from carlot.operators.ingest import loads_by_run, missed_rows, replay_ingest
+from carlot.operators.ingest import load_plans, loads_by_run, missed_rows, replay_ingest
 from carlot.plans.warehouse import SPAN_END, SPAN_START, Warehouse, lake_sql
 from carlot.schemas import SOURCE_TABLES
 from carlot.sources.tables import read_source
+from carlot.workspace import materialize
 
 PAYMENT_METHODS = ("Cash", "Credit Card", "Debit Card")
 TRANSACTION_TYPES = ("purchase", "service")
@@ -155,9 +156,12 @@ def headcount_by_position(spark: SparkSession, source_root: str) -> DataFrame:
 def ingest_missed_late_rows(spark: SparkSession, source_root: str) -> DataFrame:
     """Source rows of all seven tables that the insert-only ingest never loads."""
     runs = date_range(SPAN_START, SPAN_END)
+    sources = {t: read_source(spark, source_root, t) for t in SOURCE_TABLES}
+    plans = materialize(load_plans(sources, runs))
     out = None
     for table in SOURCE_TABLES:
-        part = missed_rows(read_source(spark, source_root, table), runs).select(
+        plan = plans.where(F.col("table") == table)
+        part = missed_rows(sources[table], runs, plan=plan).select(
             F.lit(table).alias("table_name"), "id", "created_at", "mark")
         out = part if out is None else out.unionByName(part)
     return out
@@ -166,6 +170,7 @@ def ingest_missed_late_rows(spark: SparkSession, source_root: str) -> DataFrame:
 def high_water_marks_by_day(spark: SparkSession, source_root: str) -> DataFrame:
     """Per table and run date with loads: rows loaded and the mark after the run."""
     wh = Warehouse(spark, source_root)
+    wh.prepare(*SOURCE_TABLES)
     out = None
     for table in SOURCE_TABLES:
         part = loads_by_run(wh.lake(table)).select(F.lit(table).alias("table_name"), "load_date",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from carlot.functions.dates import date_range, parse_run_date, parts_to_date
 from carlot.operators import facts as fx
-from carlot.operators.ingest import incremental_ingest, replay_ingest, write_lake_balanced
+from carlot.operators.ingest import incremental_ingest, replay_many, write_lake_balanced
 from carlot.schemas import (REVIEW_FACT_SCHEMA, SOURCE_TABLES, TRANSACTION_FACT_SCHEMA, lake_schema)
 from carlot.plans.warehouse import SPAN_END, SPAN_START, fact_sql, lake_sql
 from carlot.sources.lake import scan_day, scan_partitioned, write_partitions
@@ -96,8 +96,8 @@ def backfill(spark: SparkSession, sources: dict[str, DataFrame], layout: Layout,
              scope: str = "cumulative") -> None:
     """Seed empty lakes and facts with what daily runs on ``runs`` would have produced."""
     runs = [parse_run_date(r) for r in runs]
-    for t in SOURCE_TABLES:
-        write_lake_balanced(replay_ingest(sources[t], runs), layout.lake(t))
+    for t, lake in replay_many({t: sources[t] for t in SOURCE_TABLES}, runs).items():
+        write_lake_balanced(lake, layout.lake(t))
     lakes = {t: read_lake(spark, layout, t) for t in ("customers", "car_models", "dealer_transactions", "reviews")}
     for name, (spec, table, _) in FACTS.items():
         # Both the fact and its rejects come from one join; keep it for the second write.
@@ -150,8 +150,8 @@ def _seeded_layout(spark: SparkSession, source_root: str, tables=None) -> Layout
     if tables is None:
         backfill(spark, sources, layout, date_range(*SPAN))
     else:
-        for t in tables:
-            write_lake_balanced(replay_ingest(sources[t], date_range(*SPAN)), layout.lake(t))
+        for t, lake in replay_many({t: sources[t] for t in tables}, date_range(*SPAN)).items():
+            write_lake_balanced(lake, layout.lake(t))
     return layout
 
 

@@ -118,6 +118,7 @@ def model_rating_vs_revenue(spark: SparkSession, source_root: str) -> DataFrame:
     as a group of its own without a null-safe outer join.
     """
     w = Warehouse(spark, source_root)
+    w.prepare("dealer_transactions", "reviews", "customers", "car_models")
     tx = w.transaction_fact().select("model_name", "amount", F.lit(None).cast("int").alias("rating"),
                                      F.lit(True).alias("is_tx"))
     rv = w.review_fact().select("model_name", F.lit(None).cast("decimal(12,2)").alias("amount"), "rating",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carlot.functions.dates import date_range
 from carlot.operators import facts as fx
-from carlot.operators.ingest import replay_ingest
+from carlot.operators.ingest import replay_many
 from carlot.operators.ranking import latest_snapshot, top_k
 from carlot.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from carlot.sources.tables import read_source
@@ -38,19 +38,28 @@ class Warehouse:
             self._sources[table] = read_source(self.spark, self.source_root, table)
         return self._sources[table]
 
+    def prepare(self, *tables: str) -> None:
+        """Plan the lakes of several tables together (one aggregation job for all)."""
+        missing = [t for t in tables if t not in self._lakes]
+        if missing:
+            self._lakes.update(replay_many({t: self.source(t) for t in missing}, self.runs,
+                                           catch_late=self.catch_late))
+
     def lake(self, table: str) -> DataFrame:
-        if table not in self._lakes:
-            self._lakes[table] = replay_ingest(self.source(table), self.runs, catch_late=self.catch_late)
+        self.prepare(table)
         return self._lakes[table]
 
     def transaction_fact(self, scope: str = "cumulative") -> DataFrame:
+        self.prepare("dealer_transactions", "customers", "car_models")
         return fx.transaction_fact(self.lake("dealer_transactions"), self.lake("customers"),
                                    self.lake("car_models"), scope)
 
     def review_fact(self, scope: str = "cumulative") -> DataFrame:
+        self.prepare("reviews", "customers", "car_models")
         return fx.review_fact(self.lake("reviews"), self.lake("customers"), self.lake("car_models"), scope)
 
     def rejects(self, spec: fx.FactSpec, facts_table: str) -> DataFrame:
+        self.prepare(facts_table, "customers", "car_models")
         return fx.fact_rejects(self.lake(facts_table), self.lake("customers"), self.lake("car_models"), spec)
 
 
@@ -131,6 +140,7 @@ def latest_load_preview(spark: SparkSession, source_root: str) -> DataFrame:
 def latest_load_counts(spark: SparkSession, source_root: str) -> DataFrame:
     """Per lake table: its newest load date and the rows loaded on it."""
     wh = Warehouse(spark, source_root)
+    wh.prepare(*SOURCE_TABLES)
     per_table = None
     for table in SOURCE_TABLES:
         per_day = (wh.lake(table).groupBy("year", "month", "day").count()
