@@ -121,3 +121,10 @@ def test_mark_from_newest_partition_equals_full_scan(spark, sources, tmp_path):
         incremental_ingest(spark, sources["dealer_transactions"], layout.lake("dealer_transactions"), d)
     lake = spark.read.parquet(layout.lake("dealer_transactions"))
     assert high_water_mark(lake) == high_water_mark(lake, newest_only=False) == lake.agg(F.max("id")).first()[0]
+
+
+def test_command_line_daily_run(spark, tmp_path):
+    from carlot.__main__ import main
+    assert main(["daily", "--sources", data_dir("sf0.001"), "--warehouse", str(tmp_path),
+                 "--run-date", "2024-01-01"]) == 0
+    assert daily.read_lake(spark, daily.Layout(str(tmp_path)), "customers").count() > 0
