@@ -1,8 +1,8 @@
 """Denormalised daily fact tables: lake facts with customer and model names attached.
 
 Every load date ``D`` of the fact lake is joined to the customers and car
-models loaded on or before ``D`` (``scope="cumulative"``) or, as the original
-job does, only to those loaded on ``D`` itself (``scope="same_day"``). Lake
+models loaded on or before ``D`` (``scope="cumulative"``) or only to those
+loaded on ``D`` itself (``scope="same_day"``, which drops returning customers). Lake
 keys are unique, so both joins are many-to-one equi-joins on the id with a
 load-date condition; Spark picks broadcast or sort-merge by the dimension's
 measured size, and adaptive execution splits a skewed key such as the

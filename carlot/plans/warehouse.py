@@ -96,7 +96,7 @@ def transaction_fact_cumulative(spark: SparkSession, source_root: str) -> DataFr
 
 
 def transaction_fact_same_day(spark: SparkSession, source_root: str) -> DataFrame:
-    """Transaction fact joined only to dimensions loaded on the same date, as the original job."""
+    """Transaction fact joined only to dimensions loaded on the same date; returning customers drop out."""
     return Warehouse(spark, source_root).transaction_fact("same_day")
 
 
