@@ -52,14 +52,23 @@ def run_to_completion(writer) -> object:
 
 def _append_new(batch: DataFrame, path: str, key: str, partition_cols) -> None:
     spark = batch.sparkSession
-    rows = batch.distinct()
-    existing = read_lake_or_none(spark, path)
-    if existing is not None:
-        # Only the date partitions this batch touches are read (a handful of days).
-        days = rows.select(*partition_cols).distinct()
-        landed = existing.select(key, *partition_cols).join(F.broadcast(days), list(partition_cols))
-        rows = rows.join(landed, [key, *partition_cols], "left_anti")
-    rows.write.partitionBy(*partition_cols).mode("append").parquet(path)
+    rows = batch.dropDuplicates([key]).persist()
+    try:
+        existing = read_lake_or_none(spark, path)
+        if existing is not None:
+            # A batch touches a handful of dates (at most one per calendar day):
+            # they become a literal partition filter, so only those folders are read.
+            days = [tuple(r) for r in rows.select(*partition_cols).distinct().collect()]
+            if not days:
+                return
+            y, m, d = partition_cols
+            touched = F.make_date(F.col(y), F.col(m), F.col(d)).isin(
+                [F.make_date(F.lit(a), F.lit(b), F.lit(c)) for a, b, c in days])
+            landed = existing.where(touched).select(key, *partition_cols)
+            rows = rows.join(landed, [key, *partition_cols], "left_anti")
+        rows.write.partitionBy(*partition_cols).mode("append").parquet(path)
+    finally:
+        rows.unpersist()
 
 
 def stream_lake(source: DataFrame, paths: StreamPaths, key: str = "id", ts: str = "created_at"):
