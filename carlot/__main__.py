@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from carlot.functions.dates import date_range, parse_run_date
 from carlot.plans import daily
+from carlot.settings import cluster_conf
 from carlot.sources.tables import read_sources
 
 
@@ -30,7 +31,10 @@ def main(argv=None) -> int:
         p.add_argument("--scope", default="cumulative", choices=["cumulative", "same_day"])
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"carlot-{args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"carlot-{args.command}")
+    for key, value in cluster_conf().items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
     layout = daily.Layout(args.warehouse.rstrip("/"))
     sources = read_sources(spark, args.sources)
     if args.command == "daily":

@@ -149,3 +149,11 @@ def test_refunds_can_push_shares_outside_0_100(spark):
     tx = _tx_fact(spark, [("A", "150.00", "Cash"), ("B", "-50.00", "Cash")])
     got = {r.model_name: r.pct for r in with_share(sales.revenue_by_model(tx), "revenue").collect()}
     assert got == {"A": 150.0, "B": -50.0}
+
+
+def test_cluster_settings_scale_with_input():
+    from carlot.settings import cluster_conf
+    small, large = cluster_conf(10 * 2**30, 100), cluster_conf(100 * 2**40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(large["spark.sql.shuffle.partitions"]) == 409600
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
