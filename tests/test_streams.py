@@ -79,3 +79,36 @@ def test_watermarked_windows_bounds(spark):
     assert set(got) <= set(total)
     assert all(got[d][0] <= total[d] for d in got)
     assert sum(v[0] for v in got.values()) >= 0.95 * sum(total.values())
+
+
+def test_watermark_across_batches_keeps_every_on_time_row(spark, tmp_path):
+    import pandas as pd
+
+    src = os.path.join(data_dir("sf0.01"), "dealer_transactions.parquet")
+    table = pq.read_table(src).sort_by("id")
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    step = (table.num_rows + 7) // 8
+    for i in range(8):
+        pq.write_table(table.slice(i * step, step), str(inbox / f"part-{i:03d}.parquet"))
+    paths = jobs.StreamPaths(str(tmp_path / "out"), str(tmp_path / "cp"))
+    stream = jobs.read_stream(spark, str(inbox), SOURCE_SCHEMAS["dealer_transactions"], 1)
+    jobs.stream_daily_windows(stream, paths)
+    emitted = spark.read.parquet(paths.output)
+    source = spark.read.schema(SOURCE_SCHEMAS["dealer_transactions"]).parquet(str(inbox))
+    got = {r.window_date: (r.n, r.revenue) for r in jobs.close_open_windows(emitted, source).collect()}
+
+    # Brute force: a row is on time when it is at most a day older than every earlier id's commit.
+    rows = table.to_pandas().drop_duplicates("id").sort_values("id")
+    before = rows["created_at"].cummax().shift(1)
+    rows["on_time"] = before.isna() | (rows["created_at"] >= before - pd.Timedelta(days=1))
+    rows["day"] = rows["created_at"].dt.date
+    per_day = rows.groupby("day").agg(total=("id", "size"), on_time=("on_time", "sum"))
+    for day, r in per_day.iterrows():
+        if r.on_time:
+            assert day in got
+        if day in got:
+            assert r.on_time <= got[day][0] <= r.total
+            if r.on_time == r.total:
+                exact = rows.loc[rows["day"] == day, "amount"].dropna().sum()
+                assert got[day][1] == exact
