@@ -1,0 +1 @@
+"""The jobs and reports, each a function of a Spark session and a folder of extracts."""
