@@ -85,10 +85,10 @@ def sampled_revenue_estimate(spark: SparkSession, source_root: str, p: float = S
 def rating_model(train: DataFrame) -> Pipeline:
     """Hashed term frequencies, IDF weights and a multinomial logistic regression on the comment."""
     tokenizer = RegexTokenizer(inputCol="text", outputCol="terms", pattern="[\\s\\p{Punct}]+", toLowercase=True)
-    tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 18)
+    tf = HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 16)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
     lr = LogisticRegression(labelCol="label", featuresCol="features", family="multinomial",
-                            regParam=0.02, elasticNetParam=0.0, maxIter=60)
+                            regParam=0.02, elasticNetParam=0.0, maxIter=30)
     return Pipeline(stages=[tokenizer, tf, idf, lr]).fit(train)
 
 
