@@ -157,3 +157,14 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(large["spark.sql.shuffle.partitions"]) == 409600
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_same_day_build_with_a_missing_dimension_day(spark, tmp_path):
+    layout = daily.Layout(str(tmp_path))
+    write_lake(_lake(spark, "customers", [_customer(1)], D1), layout.lake("customers"))
+    write_lake(_lake(spark, "car_models", [_model(7)], D2), layout.lake("car_models"))
+    write_lake(_lake(spark, "dealer_transactions", [_tx(10, 1, 7)], D2), layout.lake("dealer_transactions"))
+    counts = daily.build_facts_for_date(spark, layout, D2, scope="same_day")
+    assert counts == {"transaction_fact": 0, "review_fact": 0}
+    rejects = spark.read.parquet(layout.rejects("transaction_fact")).collect()
+    assert [(r.transaction_id, r.reason) for r in rejects] == [(10, "unknown_customer")]
