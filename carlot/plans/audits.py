@@ -62,19 +62,17 @@ def write_checked(checked: DataFrame, passed_path: str, quarantine_path: str, mo
 def repeated_submissions(reviews: DataFrame) -> DataFrame:
     """Reviews whose content repeats an earlier one, pointing to the smallest id of the group.
 
-    Groups are found by one aggregation on the content columns (null-safe), and
-    each copy is matched back by a null-safe join to its group's row.
+    The content (customer, model, rating and exact comment, nulls equal to
+    each other) is reduced to a SHA-256 digest of its JSON form, so grouping
+    and the join back shuffle ids and 32-byte digests instead of long comment
+    texts; a hot group of copies is a single partially aggregated key.
     """
-    content = ["customer_id", "model_id", "rating", "comment"]
-    rows = reviews.where(F.col("customer_id").isNotNull())
-    groups = rows.groupBy(*content).agg(F.min("id").alias("kept_id"), F.count(F.lit(1)).alias("size")) \
-        .where("size > 1")
-    g = groups.select(*[F.col(c).alias(f"g_{c}") for c in content], "kept_id")
-    match = None
-    for c in content:
-        cond = rows[c].eqNullSafe(g[f"g_{c}"])
-        match = cond if match is None else match & cond
-    return rows.join(g, match).where(F.col("id") != F.col("kept_id")).select(
+    content = F.to_json(F.struct("customer_id", "model_id", "rating", "comment"))
+    rows = reviews.where(F.col("customer_id").isNotNull()).select(
+        "id", F.sha2(content, 256).alias("digest"))
+    groups = rows.groupBy("digest").agg(F.min("id").alias("kept_id"), F.count(F.lit(1)).alias("size")) \
+        .where("size > 1").select("digest", "kept_id")
+    return rows.join(groups, "digest").where(F.col("id") != F.col("kept_id")).select(
         F.col("id").alias("review_id"), "kept_id")
 
 

@@ -35,3 +35,14 @@ def test_components_follow_long_chains(spark):
     nodes = spark.createDataFrame([(i,) for i in range(41)], "id long")
     got = dict(min_label_components(nodes, spark.createDataFrame(links, "id long, key string")).collect())
     assert all(got[i] == 0 for i in range(40)) and got[40] == 40
+
+
+def test_repeated_submissions_compare_content_exactly(spark):
+    from carlot.plans.audits import repeated_submissions
+    # Made-up reviews: exact copies, a case difference, empty versus missing text, a null rating.
+    rows = [(1, 5, 9, 4, "Good car"), (2, 5, 9, 4, "Good car"), (3, 5, 9, 4, "good car"),
+            (4, 5, 9, None, ""), (5, 5, 9, None, ""), (6, 5, 9, None, None), (7, None, 9, 4, "Good car"),
+            (8, 5, 9, None, None)]
+    df = spark.createDataFrame(rows, "id long, customer_id long, model_id long, rating int, comment string")
+    got = sorted(tuple(r) for r in repeated_submissions(df).collect())
+    assert got == [(2, 1), (5, 4), (8, 6)]
