@@ -84,11 +84,18 @@ def incremental_ingest(spark: SparkSession, source: DataFrame, lake_path: str, r
     Repeated copies of a key in the increment are loaded once. A rerun of the
     same date finds nothing above the mark and writes nothing. A run stopped
     before its commit leaves no data files, so rerunning it loads the same rows.
+    The read is bounded by ``(mark, upper]`` with ``upper`` fixed first, which a
+    JDBC source receives as a pushed-down key range.
     """
     day = parse_run_date(run_date)
     mark = high_water_mark(read_lake_or_none(spark, lake_path), key)
-    pending = new_rows(visible_rows(source, day, ts), mark, key).dropDuplicates([key])
-    pending = pending.persist()
+    visible = new_rows(visible_rows(source, day, ts), mark, key)
+    # Fix the upper key before reading, so the count and the write see the
+    # same key range even if a live source gains rows in between.
+    upper = visible.agg(F.max(key)).first()[0]
+    if upper is None:
+        return 0
+    pending = visible.where(F.col(key) <= F.lit(upper)).dropDuplicates([key]).persist()
     try:
         n = pending.count()
         if n:
