@@ -128,3 +128,13 @@ def test_command_line_daily_run(spark, tmp_path):
     assert main(["daily", "--sources", data_dir("sf0.001"), "--warehouse", str(tmp_path),
                  "--run-date", "2024-01-01"]) == 0
     assert daily.read_lake(spark, daily.Layout(str(tmp_path)), "customers").count() > 0
+
+
+def test_sparse_runs_after_stops_equal_replay(spark, sources, tmp_path):
+    runs = ["2024-01-01", "2024-01-31", "2024-03-01", "2024-04-15", "2024-06-30"]
+    lake = str(tmp_path / "lake")
+    for d in runs:
+        incremental_ingest(spark, sources["dealer_transactions"], lake, d)
+    got = spark.read.parquet(lake)
+    want = replay_ingest(sources["dealer_transactions"], runs)
+    _same(want, got.select(*want.columns))
