@@ -22,11 +22,16 @@ def partition_filter(df: DataFrame, year: int, month: int, day: int, prefix: str
 
 
 def latest_snapshot(df: DataFrame, prefix: str = "") -> DataFrame:
-    """All rows of the newest date partition; empty when the table is."""
-    key = latest_partition_key(df, prefix)
-    if key is None:
-        return df.where(F.lit(False))
-    return partition_filter(df, *key, prefix=prefix)
+    """All rows of the newest date partition; empty when the table is.
+
+    The newest date is a scalar subquery over the partition columns, so the
+    plan stays lazy: on a stored table Spark evaluates it first and reads only
+    the matching folders, and on a computed table the subquery's shuffles are
+    reused by the main query.
+    """
+    key = F.struct(*part_names(prefix))
+    newest = df.select(F.max(key)).scalar()
+    return df.where(key == newest)
 
 
 def share(part: Column, total: Column) -> Column:

@@ -25,7 +25,8 @@ def test_stored_snapshot_prunes_partitions(spark, tmp_path):
     snap = latest_snapshot(daily.read_fact(spark, layout, "transaction_fact"), "transaction_")
     text = plan_of(snap)
     filters = [line for line in text.splitlines() if line.startswith("PartitionFilters")]
-    assert filters and "transaction_day" in filters[0] and "= 30" in filters[0]
+    assert filters and "transaction_day" in filters[0] and "Subquery" in filters[0]
+    assert {(r.transaction_year, r.transaction_month, r.transaction_day) for r in snap.collect()} <= {(2024, 6, 30)}
 
 
 def test_top_k_does_not_sort_everything(spark):
