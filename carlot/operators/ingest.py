@@ -15,8 +15,9 @@ Two ways to apply the rule:
   before ``R+1``, so a row committed on day ``c`` is loaded by the first run
   ``R >= c`` exactly when that run is the first one or the row's key exceeds
   the largest key committed before the previous run's cut-off. The per-day
-  maxima form a table with one row per calendar day, which is broadcast to
-  the rows; the only shuffle is the removal of repeated keys.
+  maxima form a table with one row per calendar day (computed from the key
+  and commit-time columns alone), which is broadcast to the rows; the only
+  shuffle of the rows themselves is the removal of repeated keys.
 """
 
 from __future__ import annotations
