@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlot.llm import contamination, language_id, line_quality, mixing, toxicity, url_filter, warc
+from carlot.llm import contamination, language_id, line_quality, mixing, near_duplicates, repeated_passages, toxicity, url_filter, warc
 from carlot.llm.samples import id_remainder
 from carlot.llm.url_filter import UrlRule
 from carlot.workspace import new_work_dir
@@ -76,3 +76,15 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     warc.write_archives(records, f"{folder}/warc").write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
     return warc.resolve_revisits(index, warc.read_records(index, f"{folder}/warc"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document; the smallest id of a group is kept."""
+    return near_duplicates.group_near_duplicates(read_table(spark, root, "documents")).select(
+        "doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the words of passages that occur more than once."""
+    cut = repeated_passages.cut_repeated(read_table(spark, root, "documents").select("doc_id", "text"))
+    return cut.select("document.doc_id", "n_words", "n_removed", F.sha2("kept_words", 256).alias("kept_sha256"))

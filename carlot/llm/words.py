@@ -107,7 +107,8 @@ def window_starts(offsets: np.ndarray, size: int) -> np.ndarray:
 
 def sum_by(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between consecutive offsets."""
-    sums = np.concatenate([[0], np.cumsum(values)])
+    totals = np.cumsum(values)
+    sums = np.concatenate([np.zeros(1, totals.dtype), totals])
     return sums[offsets[1:]] - sums[offsets[:-1]]
 
 

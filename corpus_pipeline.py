@@ -15,6 +15,8 @@ from carlot.workspace import new_work_dir
 
 STAGES = [
     ("toxicity", stages.drop_toxic),
+    ("near_duplicates", stages.keep_one_of_each_group),
+    ("repeated_passages", stages.cut_repeated_passages),
     ("benchmark_passages", stages.drop_contaminated),
     ("source_mix", stages.mix_to_weights),
 ]
