@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from carlot.workspace import materialize
 
 
-def min_label_components(nodes: DataFrame, memberships: DataFrame, node: str = "id",
-                         max_rounds: int = 100) -> DataFrame:
+def min_label_components(nodes: DataFrame, memberships: DataFrame, node: str = "id") -> DataFrame:
     """``(node, cluster_id)``: the smallest node id reachable through shared keys.
 
     ``nodes`` has one row per node in column ``node``; ``memberships`` has
@@ -28,7 +27,8 @@ def min_label_components(nodes: DataFrame, memberships: DataFrame, node: str = "
     """
     links = materialize(memberships.select(F.col(node).alias("n"), F.col("key")).distinct())
     labels = materialize(nodes.select(F.col(node).alias("n"), F.col(node).alias("label")))
-    for _ in range(max_rounds):
+    moved = True
+    while moved:
         key_min = links.join(labels, "n").groupBy("key").agg(F.min("label").alias("key_label"))
         node_min = links.join(key_min, "key").groupBy("n").agg(F.min("key_label").alias("via_key"))
         step = labels.join(node_min, "n", "left").select(
@@ -41,8 +41,5 @@ def min_label_components(nodes: DataFrame, memberships: DataFrame, node: str = "
         step = materialize(step.select("n", F.col("new_label").alias("label"),
                                        (F.col("new_label") < F.col("label")).alias("moved")))
         labels = step.select("n", "label")
-        if step.where("moved").isEmpty():
-            break
-    else:
-        raise RuntimeError(f"labels still moving after {max_rounds} rounds")
+        moved = not step.where("moved").isEmpty()
     return labels.select(F.col("n").alias(node), F.col("label").alias("cluster_id"))
