@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlot.llm import contamination, language_id, line_quality, mixing, near_duplicates, repeated_passages, toxicity, url_filter, warc
+from carlot.llm import (contamination, katz, language_id, line_quality, mixing, near_duplicates, repeated_passages, toxicity,
+                        url_filter, warc)
 from carlot.llm.samples import id_remainder
 from carlot.llm.url_filter import UrlRule
 from carlot.workspace import new_work_dir
@@ -88,3 +89,12 @@ def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the words of passages that occur more than once."""
     cut = repeated_passages.cut_repeated(read_table(spark, root, "documents").select("doc_id", "text"))
     return cut.select("document.doc_id", "n_words", "n_removed", F.sha2("kept_words", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The language model's score of every document; a fifth of the ids is held out from training."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(id_remainder("doc_id", 5) == 1, F.lit(False))
+    model = katz.train_katz(documents.where(~held_out), new_work_dir(spark, "katz"))
+    return katz.score_texts(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
