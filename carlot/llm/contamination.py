@@ -20,13 +20,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carlot.llm.joins import broadcast_within
 from carlot.workspace import materialize
 
 WINDOW_WORDS = 10
 RAREST_TERMS = 3
+# A further term must not be much more frequent than the rarest, or its list costs more than it rules out.
+MAX_TERM_RATIO = 4
 NEAR_WORDS = 20
-# More terms than this are joined by a shuffle instead of a broadcast.
-MAX_BROADCAST_TERMS = 500_000
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -55,11 +56,6 @@ class PhraseIndex:
     postings: DataFrame
 
 
-def _bounded(df: DataFrame) -> DataFrame:
-    """A broadcast hint when the table, counted, is within ``MAX_BROADCAST_TERMS`` rows."""
-    return F.broadcast(df) if df.count() <= MAX_BROADCAST_TERMS else df
-
-
 def build_index(documents: DataFrame, benchmark: DataFrame) -> PhraseIndex:
     """Index the corpus by the rarest terms of every benchmark window."""
     words = F.col("words")
@@ -75,18 +71,19 @@ def build_index(documents: DataFrame, benchmark: DataFrame) -> PhraseIndex:
     vocabulary = materialize(places.select("term").distinct())
 
     corpus = documents.select(words_of(F.col("text")).alias("words"), text_key(F.col("text")).alias("text_key"))
-    counts = (corpus.select(F.explode("words").alias("term")).join(_bounded(vocabulary), "term")
+    counts = (corpus.select(F.explode("words").alias("term")).join(broadcast_within(vocabulary), "term")
               .groupBy("term").agg(F.count("*").alias("n")))
     # Of each window, the terms with the fewest occurrences; a term that never occurs rules its window out.
     ranked = (places.groupBy("window_id", "term").agg(F.min("offset").alias("offset"))
               .join(counts, "term", "left").groupBy("window_id")
               .agg(F.slice(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "offset"))),
                            1, RAREST_TERMS).alias("rarest"))
-              .where("rarest[0].n > 0"))
+              .where("rarest[0].n > 0")
+              .withColumn("rarest", F.filter("rarest", lambda x: x["n"] <= MAX_TERM_RATIO * F.col("rarest")[0]["n"])))
     terms = materialize(ranked.select("window_id", F.size("rarest").alias("n_terms"), F.posexplode("rarest").alias("rank", "x"))
                         .select("window_id", "n_terms", "rank", "x.term", "x.offset"))
     postings = materialize(corpus.select("text_key", F.posexplode("words").alias("position", "term"))
-                           .join(_bounded(terms.select("term").distinct()), "term")
+                           .join(broadcast_within(terms.select("term").distinct()), "term")
                            .select("term", "text_key", "position").distinct())
     return PhraseIndex(windows, terms, postings)
 
@@ -116,15 +113,16 @@ def proximity_matches(index: PhraseIndex, within: int = NEAR_WORDS) -> DataFrame
 
 def mark_contamination(documents: DataFrame, index: PhraseIndex) -> DataFrame:
     """``document`` (the whole row), ``n_words``, ``n_hit`` (words inside a benchmark window) and the ``items`` found."""
-    candidates = (phrase_candidates(index).join(index.windows, "window_id").groupBy("text_key")
-                  .agg(F.collect_list(F.struct("start", "phrase", "items")).alias("candidates")))
+    candidates = materialize(phrase_candidates(index).join(index.windows, "window_id").groupBy("text_key")
+                             .agg(F.collect_list(F.struct("start", "phrase", "items")).alias("candidates")))
     words = F.col("words")
     exact = F.filter(F.coalesce("candidates", F.array().cast(candidates.schema["candidates"].dataType)),
                      lambda c: F.slice(words, c["start"] + 1, F.size(c["phrase"])) == c["phrase"])
     hit = F.array_distinct(F.flatten(F.transform("matches", lambda c: F.sequence(
         c["start"], c["start"] + F.size(c["phrase"]) - 1))))
     packed = documents.select(F.struct(*documents.columns).alias("document"), text_key(documents["text"]).alias("text_key"))
-    return (packed.join(candidates, "text_key", "left")
+    small = broadcast_within(candidates, F.size("candidates") * WINDOW_WORDS)
+    return (packed.join(small, "text_key", "left")
             .select("document", words_of(F.col("document.text")).alias("words"), "candidates")
             .select("document", F.size("words").cast("long").alias("n_words"), exact.alias("matches"))
             .select("document", "n_words", F.size(hit).cast("long").alias("n_hit"),

@@ -48,7 +48,7 @@ def sorted_suffixes(text: np.ndarray) -> np.ndarray:
 
 
 class FmIndex:
-    """Backward search over a text of symbols from 0 to ``n_symbols`` - 1."""
+    """Backward search over a text of symbols from 0 to ``n_symbols`` - 1, which must end with a symbol that no pattern has."""
 
     def __init__(self, text: np.ndarray, n_symbols: int):
         order = sorted_suffixes(text)

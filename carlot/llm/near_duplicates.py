@@ -9,8 +9,9 @@ every bin is filled in the end. Bins are joined into bands, documents that
 share a band are candidates, and links are confirmed on full shingle sets.
 
 Equal sets are one node from the start, so exact copies cost one row. In a
-band, nodes are first compared with one leader each; only nodes left outside
-the band's main group are compared with the rest. Null and empty texts have
+band, nodes are first compared with one leader each, then with the centre of
+the links found; only nodes left outside the band's main group are compared
+with the rest. Null and empty texts have
 no shingles, link with nothing and stay on their own. A component is named by
 its smallest id; null ids count as larger than any.
 """
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carlot.llm.contamination import text_key
+from carlot.llm.joins import broadcast_within
 from carlot.llm.words import hash_windows, hash_words, mix, pieces, split_words, sum_by
 from carlot.operators.components import min_label_components
 from carlot.workspace import materialize
@@ -116,8 +118,8 @@ def confirm_links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> D
             yield piece.select(["a", "b"]).filter(pa.array(100 * both >= SIMILAR_PERCENT * either))
 
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
-    keys = nodes.join(wanted, "node").select("node", "text_key")
-    texts = (documents.select("text", text_key(F.col("text")).alias("text_key")).join(keys, "text_key")
+    keys = materialize(nodes.join(wanted, "node").select("node", "text_key"))
+    texts = (documents.select("text", text_key(F.col("text")).alias("text_key")).join(broadcast_within(keys), "text_key")
              .groupBy("node").agg(F.first("text").alias("text")))
     # The leaders (a) are few: the texts of the others move to them.
     with_b = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
@@ -146,6 +148,21 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     links = materialize(confirm_links(first, nodes, documents))
     groups = _components(links)
 
+    # The node with the most links is the centre of its copies: it leads the band next, as long as that finds links.
+    tested = first
+    while True:
+        degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+        grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")).join(degrees, "node", "left")
+        centres = grouped.groupBy("band").agg(F.max_by(F.struct("node", "group"), F.struct(F.coalesce("degree", F.lit(0)), "node")).alias("c"))
+        pairs = materialize(grouped.join(centres, "band").where("group != c.group")
+                            .select(F.col("c.node").alias("a"), F.col("node").alias("b")).distinct()
+                            .join(tested, ["a", "b"], "left_anti"))
+        more = materialize(confirm_links(pairs, nodes, documents))
+        if more.isEmpty():
+            break
+        links, tested = links.union(more), tested.union(pairs)
+        groups = _components(links)
+
     # What is still outside its band's largest group may be linked with any member of another group.
     grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     main = (grouped.groupBy("band", "group").agg(F.count("*").alias("n")).groupBy("band")
@@ -155,7 +172,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     second = (strays.join(others, F.expr("s.band = o.band AND s.group != o.group"))
               .where(similar_size(F.col("s.size"), F.col("o.size")))
               .select(F.least("s.node", "o.node").alias("a"), F.greatest("s.node", "o.node").alias("b")).distinct()
-              .join(first, ["a", "b"], "left_anti"))
+              .join(tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
     more = materialize(confirm_links(materialize(second), nodes, documents))
     if not more.isEmpty():
         groups = _components(links.union(more))

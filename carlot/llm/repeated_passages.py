@@ -27,12 +27,16 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from carlot.llm.contamination import text_key
 from carlot.llm.fm_index import FmIndex, repeated_windows
+from carlot.llm.joins import broadcast_within
 from carlot.llm.words import covered, hash_windows, hash_words, mix, pieces, split_words, sum_by, window_starts
 from carlot.workspace import materialize
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 10
+MASK_BITS = WINDOW_WORDS - ANCHOR_WORDS + 1
 SHARD_RUNS = 15000
+# Eight bytes each.
+MAX_BROADCAST_SPOTS = 4_000_000
 KEY = "text_key struct<a: bigint, b: bigint>"
 
 
@@ -126,7 +130,7 @@ def _search_shards(runs: DataFrame) -> DataFrame:
 
 
 def find_repeated(documents: DataFrame) -> DataFrame:
-    """``text_key, spots``: for each text with repeated windows, their runs' starts and bit masks."""
+    """``text_key, spots``: for each text with repeated windows, a number per run: its start, then one bit a window."""
     runs = anchored_runs(documents)
     common = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     runs = materialize(runs.join(common, "anchor"))
@@ -136,29 +140,32 @@ def find_repeated(documents: DataFrame) -> DataFrame:
     crowded = distinct.groupBy("anchor").agg(F.count("*").alias("contexts")).where(F.col("contexts") > SHARD_RUNS // 4)
     wanted = (distinct.join(crowded, "anchor", "left").groupBy("text_key").agg(F.collect_list(F.struct(
         "anchor", "run", "n", "start", "windows", F.col("contexts").isNotNull().alias("crowded"))).alias("runs")))
-    texts = documents.select(text_key(F.col("text")).alias("text_key"), "text").dropDuplicates(["text_key"])
+    # If few texts are wanted, the others are dropped before the shuffle that brings copies together.
+    texts = documents.select(text_key(F.col("text")).alias("text_key"), "text")
+    keys = materialize(distinct.select("text_key").distinct())
+    texts = texts.join(broadcast_within(keys), "text_key", "left_semi").dropDuplicates(["text_key"])
     shards = max(1, math.ceil(distinct.count() / SHARD_RUNS))
     found = _search_shards(_run_texts(texts.join(wanted, "text_key").select("text", "runs")).repartition(shards, "shard"))
     found = found.groupBy("run").agg(F.bit_or("repeated").alias("repeated"))
     return (runs.select("text_key", "run", "start").join(found, "run").groupBy("text_key")
-            .agg(F.collect_set(F.struct("start", "repeated")).alias("spots")))
+            .agg(F.collect_set(F.shiftleft("start", MASK_BITS).bitwiseOR(F.col("repeated"))).alias("spots")))
 
 
 def cut_repeated(documents: DataFrame) -> DataFrame:
     """``document`` (the whole row), ``n_words``, ``n_removed`` and ``kept_words``, the words left joined by one space."""
     packed = documents.select(F.struct(*documents.columns).alias("document"), text_key(documents["text"]).alias("text_key"))
-    joined = packed.join(find_repeated(documents), "text_key", "left").select("document", "spots")
+    found = materialize(find_repeated(documents))
+    joined = packed.join(broadcast_within(found, F.size("spots"), MAX_BROADCAST_SPOTS), "text_key", "left").select("document", "spots")
     text_of = lambda batch: pc.struct_field(batch["document"], "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, text_of):
             offsets, words = split_words(text_of(piece))
             spots = piece["spots"]
-            flat = spots.flatten()
+            flat = spots.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
             owner = pc.list_parent_indices(spots).to_numpy()
-            starts = offsets[owner] + pc.struct_field(flat, "start").to_numpy(zero_copy_only=False).astype(np.int64)
-            masks = pc.struct_field(flat, "repeated").to_numpy(zero_copy_only=False).astype(np.int64)
-            windows = np.concatenate([starts[(masks >> k) & 1 == 1] + k for k in range(WINDOW_WORDS)])
+            starts = offsets[owner] + (flat >> MASK_BITS)
+            windows = np.concatenate([starts[(flat >> k) & 1 == 1] + k for k in range(MASK_BITS)])
             removed = covered(windows, WINDOW_WORDS, len(words))
             kept = np.concatenate([[0], np.cumsum(~removed)])[offsets]
             lists = pa.ListArray.from_arrays(pa.array(kept.astype(np.int32)), words.filter(pa.array(~removed)))
