@@ -112,9 +112,12 @@ def write_lake(df: DataFrame, lake_path: str) -> None:
 
 
 def write_lake_balanced(df: DataFrame, lake_path: str) -> None:
-    """Append a many-day load, letting adaptive execution size the files of each day."""
-    df.hint("rebalance", *LAKE_PARTITION_COLUMNS).write.partitionBy(
-        *LAKE_PARTITION_COLUMNS).mode("append").parquet(lake_path)
+    """Write a many-day load, letting adaptive execution size the files of each day.
+
+    The days it holds are replaced, so repeating a load leaves the same rows.
+    """
+    (df.hint("rebalance", *LAKE_PARTITION_COLUMNS).write.partitionBy(*LAKE_PARTITION_COLUMNS)
+     .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(lake_path))
 
 
 def _run_calendar(spark: SparkSession, runs: list[dt.date], tables) -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, OneHotEncoder, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +22,7 @@ from carlot.operators.synth import unit
 from carlot.plans.history import revenue_by_day
 from carlot.plans.warehouse import Warehouse
 from carlot.sources.tables import read_source
+from carlot.workspace import materialize
 
 SEED = 42
 SAMPLE_FRACTION = 0.01
@@ -123,19 +124,20 @@ def daily_revenue_forecast(spark: SparkSession, source_root: str, days: int = FO
     """
     history = revenue_by_day(Warehouse(spark, source_root).transaction_fact()) \
         .select("load_date", F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue"))
+    history = materialize(history)  # one row per day, used by every fitting step
     start = history.agg(F.min("load_date")).first()[0]
     last = history.agg(F.max("load_date")).first()[0]
     if start is None:
         return spark.createDataFrame([], "forecast_date date, revenue_forecast double, lower double, upper double")
 
     def features(df):
-        return df.withColumns({"t": F.datediff("load_date", F.lit(start)).cast("double"),
-                               "weekday": (F.dayofweek("load_date") - 1).cast("double")})
+        # All seven weekdays are columns, also those the history lacks.
+        weekdays = {f"weekday_{k}": (F.dayofweek("load_date") == k).cast("double") for k in range(1, 8)}
+        return df.withColumns({"t": F.datediff("load_date", F.lit(start)).cast("double"), **weekdays})
 
-    encoder = OneHotEncoder(inputCols=["weekday"], outputCols=["weekday_vec"], dropLast=False)
-    assembler = VectorAssembler(inputCols=["t", "weekday_vec"], outputCol="features")
+    assembler = VectorAssembler(inputCols=["t", *(f"weekday_{k}" for k in range(1, 8))], outputCol="features")
     lr = LinearRegression(featuresCol="features", labelCol="revenue", regParam=0.1)
-    model = Pipeline(stages=[encoder, assembler, lr]).fit(features(history))
+    model = Pipeline(stages=[assembler, lr]).fit(features(history))
     fitted = model.transform(features(history))
     sd = fitted.agg(F.stddev(F.col("revenue") - F.col("prediction"))).first()[0] or 0.0
     future = spark.range(1, days + 1).select(F.date_add(F.lit(last), F.col("id").cast("int")).alias("load_date"))

@@ -32,7 +32,7 @@ def revenue_by_day(tx: DataFrame) -> DataFrame:
 def running_revenue(per_day: DataFrame) -> DataFrame:
     """Add the revenue to date; ``per_day`` has one row per load date, so the window is small."""
     upto = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, 0)
-    return per_day.select("load_date", "revenue", F.sum("revenue").over(upto).alias("cumulative_revenue"))
+    return per_day.select("load_date", "revenue", F.sum("revenue").over(upto).cast("decimal(22,2)").alias("cumulative_revenue"))
 
 
 def customer_totals(tx: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def run_to_completion(writer) -> object:
 
 def _append_new(batch: DataFrame, path: str, key: str, partition_cols) -> None:
     spark = batch.sparkSession
-    rows = batch.dropDuplicates([key]).persist()
+    cached = rows = batch.dropDuplicates([key]).persist()
     try:
         existing = read_lake_or_none(spark, path)
         if existing is not None:
@@ -68,7 +68,7 @@ def _append_new(batch: DataFrame, path: str, key: str, partition_cols) -> None:
             rows = rows.join(landed, [key, *partition_cols], "left_anti")
         rows.write.partitionBy(*partition_cols).mode("append").parquet(path)
     finally:
-        rows.unpersist()
+        cached.unpersist()
 
 
 def stream_lake(source: DataFrame, paths: StreamPaths, key: str = "id", ts: str = "created_at"):
