@@ -28,7 +28,8 @@ RAREST_TERMS = 3
 # A further term must not be much more frequent than the rarest, or its list costs more than it rules out.
 MAX_TERM_RATIO = 4
 NEAR_WORDS = 20
-SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All ASCII but letters and digits, one by one: the regex engine looks single characters up in one table.
+SEPARATORS = "[" + "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum()) + "]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -38,8 +39,11 @@ def lower_ascii(text: Column) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """Words of a text; none for null."""
-    return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), SEPARATORS), "")
+    """Words of a text in their own case; none for null.
+
+    Lower-casing single words later is much cheaper than whole texts, where one accent rules out the fast built-in.
+    """
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
 
 
 def text_key(text: Column) -> Column:
@@ -61,7 +65,8 @@ def build_index(documents: DataFrame, benchmark: DataFrame) -> PhraseIndex:
     words = F.col("words")
     last = F.greatest(F.size(words) - WINDOW_WORDS, F.lit(0))
     windows = materialize(
-        benchmark.select(F.col("item_id").cast("string").alias("item_id"), words_of(F.col("text")).alias("words"))
+        benchmark.select(F.col("item_id").cast("string").alias("item_id"),
+                         F.transform(words_of(F.col("text")), lower_ascii).alias("words"))
         .where(F.size(words) > 0)
         .select("item_id", F.explode(F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(words, k + 1, WINDOW_WORDS)))
                 .alias("phrase"))
@@ -71,7 +76,8 @@ def build_index(documents: DataFrame, benchmark: DataFrame) -> PhraseIndex:
     vocabulary = materialize(places.select("term").distinct())
 
     corpus = documents.select(words_of(F.col("text")).alias("words"), text_key(F.col("text")).alias("text_key"))
-    counts = (corpus.select(F.explode("words").alias("term")).join(broadcast_within(vocabulary), "term")
+    counts = (corpus.select(F.explode("words").alias("term")).withColumn("term", lower_ascii(F.col("term")))
+              .join(broadcast_within(vocabulary), "term")
               .groupBy("term").agg(F.count("*").alias("n")))
     # Of each window, the terms with the fewest occurrences; a term that never occurs rules its window out.
     ranked = (places.groupBy("window_id", "term").agg(F.min("offset").alias("offset"))
@@ -83,6 +89,7 @@ def build_index(documents: DataFrame, benchmark: DataFrame) -> PhraseIndex:
     terms = materialize(ranked.select("window_id", F.size("rarest").alias("n_terms"), F.posexplode("rarest").alias("rank", "x"))
                         .select("window_id", "n_terms", "rank", "x.term", "x.offset"))
     postings = materialize(corpus.select("text_key", F.posexplode("words").alias("position", "term"))
+                           .withColumn("term", lower_ascii(F.col("term")))
                            .join(broadcast_within(terms.select("term").distinct()), "term")
                            .select("term", "text_key", "position").distinct())
     return PhraseIndex(windows, terms, postings)
@@ -117,7 +124,7 @@ def mark_contamination(documents: DataFrame, index: PhraseIndex) -> DataFrame:
                              .agg(F.collect_list(F.struct("start", "phrase", "items")).alias("candidates")))
     words = F.col("words")
     exact = F.filter(F.coalesce("candidates", F.array().cast(candidates.schema["candidates"].dataType)),
-                     lambda c: F.slice(words, c["start"] + 1, F.size(c["phrase"])) == c["phrase"])
+                     lambda c: F.transform(F.slice(words, c["start"] + 1, F.size(c["phrase"])), lower_ascii) == c["phrase"])
     hit = F.array_distinct(F.flatten(F.transform("matches", lambda c: F.sequence(
         c["start"], c["start"] + F.size(c["phrase"]) - 1))))
     packed = documents.select(F.struct(*documents.columns).alias("document"), text_key(documents["text"]).alias("text_key"))
