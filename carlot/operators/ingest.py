@@ -28,7 +28,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carlot.functions.dates import date_range, parse_run_date, split_date, stamp_load_date
+from carlot.functions.dates import date_range, parse_run_date, parts_to_date, split_date, stamp_load_date
 from carlot.schemas import LAKE_PARTITION_COLUMNS
 from carlot.workspace import materialize
 
@@ -82,21 +82,30 @@ def incremental_ingest(spark: SparkSession, source: DataFrame, lake_path: str, r
                        key: str = "id", ts: str = "created_at") -> int:
     """Run one day's insert-only ingest into ``lake_path``; return the number of rows appended.
 
-    Repeated copies of a key in the increment are loaded once. A rerun of the
-    same date finds nothing above the mark and writes nothing. A run stopped
-    before its commit leaves no data files, so rerunning it loads the same rows.
+    Repeated copies of a key in the increment are loaded once. The mark comes
+    from the load dates before ``run_date``; keys stored on that date or later
+    are left out. So a rerun of a finished date writes nothing, and a run that
+    stopped with only some of its files published is completed, whichever keys
+    those files hold.
     The read is bounded by ``(mark, upper]`` with ``upper`` fixed first, which a
     JDBC source receives as a pushed-down key range.
     """
     day = parse_run_date(run_date)
-    mark = high_water_mark(read_lake_or_none(spark, lake_path), key)
+    lake, stored = read_lake_or_none(spark, lake_path), None
+    if lake is not None and {key, *LAKE_PARTITION_COLUMNS} <= set(lake.columns):
+        stored = lake.where(parts_to_date() >= F.lit(day)).select(key)
+        lake = lake.where(parts_to_date() < F.lit(day))
+    mark = high_water_mark(lake, key)
     visible = new_rows(visible_rows(source, day, ts), mark, key)
     # Fix the upper key before reading, so the count and the write see the
     # same key range even if a live source gains rows in between.
     upper = visible.agg(F.max(key)).first()[0]
     if upper is None:
         return 0
-    pending = visible.where(F.col(key) <= F.lit(upper)).dropDuplicates([key]).persist()
+    pending = visible.where(F.col(key) <= F.lit(upper)).dropDuplicates([key])
+    if stored is not None:
+        pending = pending.join(stored, key, "left_anti").select(*source.columns)
+    pending = pending.persist()
     try:
         n = pending.count()
         if n:

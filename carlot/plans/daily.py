@@ -20,7 +20,7 @@ from carlot.operators import facts as fx
 from carlot.operators.ingest import incremental_ingest, replay_many, write_lake_balanced
 from carlot.schemas import (REVIEW_FACT_SCHEMA, SOURCE_TABLES, TRANSACTION_FACT_SCHEMA, lake_schema)
 from carlot.plans.warehouse import SPAN_END, SPAN_START, fact_sql, lake_sql
-from carlot.sources.lake import scan_day, scan_partitioned, write_partitions
+from carlot.sources.lake import replace_partition, scan_day, scan_partitioned, write_partitions
 from carlot.sources.tables import read_sources
 from carlot.workspace import new_work_dir
 
@@ -75,8 +75,8 @@ def build_facts_for_date(spark: SparkSession, layout: Layout, run_date, scope: s
             fact = classified.where(F.col("reject_reason").isNull()).select(*spec.columns)
             rejects = classified.where(F.col("reject_reason").isNotNull()).select(
                 spec.key_alias, "load_date", F.col("reject_reason").alias("reason"))
-            write_partitions(fact, layout.fact(name), spec.partition_columns)
-            write_partitions(rejects, layout.rejects(name), ["load_date"])
+            replace_partition(fact, layout.fact(name), dict(zip(spec.partition_columns, (day.year, day.month, day.day))))
+            replace_partition(rejects, layout.rejects(name), {"load_date": day})
             counts[name] = fact.count()
         finally:
             classified.unpersist()

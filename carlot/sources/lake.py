@@ -45,3 +45,12 @@ def write_partitions(df: DataFrame, path: str, partition_cols, replace: bool = T
     else:
         writer = writer.mode("append")
     writer.parquet(path)
+
+
+def replace_partition(df: DataFrame, path: str, partition: dict) -> None:
+    """Make ``df`` the whole content of one partition, given as column names and values in folder order.
+
+    Unlike a dynamic overwrite this also works without rows: the partition is then empty.
+    """
+    folder = "/".join(f"{name}={value}" for name, value in partition.items())
+    df.drop(*partition).write.mode("overwrite").parquet(f"{path}/{folder}")

@@ -10,6 +10,7 @@ from carlot.operators import facts as fx
 from carlot.operators.ingest import incremental_ingest, replay_ingest
 from carlot.plans import daily
 from carlot.schemas import SOURCE_TABLES
+from carlot.sources.lake import replace_partition
 from carlot.sources.tables import read_sources
 from conftest import assert_same_rows, data_dir, rows_of
 
@@ -64,6 +65,37 @@ def test_first_load_then_increments(spark, tmp_path):
     assert spark.read.parquet(lake).agg(F.max("id")).first()[0] == 4
 
 
+def test_partly_published_run_is_completed(spark, tmp_path):
+    # Made-up rows: the run of day two stopped after publishing only its higher keys.
+    rows = [(k, dt.datetime(2024, 1, 1 if k < 3 else 2, 9)) for k in range(10)]
+    src = spark.createDataFrame(rows, "id long, created_at timestamp_ntz")
+    lake = str(tmp_path / "lake")
+    incremental_ingest(spark, src, lake, "2024-01-01")
+    src.where("id > 6").write.parquet(f"{lake}/year=2024/month=1/day=2")
+    assert incremental_ingest(spark, src, lake, "2024-01-02") == 4
+    assert incremental_ingest(spark, src, lake, "2024-01-02") == 0
+    assert incremental_ingest(spark, src, lake, "2024-01-01") == 0
+    assert sorted(r.id for r in spark.read.parquet(lake).collect()) == list(range(10))
+
+
+def test_rebuild_without_rows_clears_only_its_date(spark, sources, tmp_path):
+    layout = daily.Layout(str(tmp_path))
+    for d in RUNS[:3]:
+        daily.run_daily_batch(spark, sources, layout, d)
+    day = F.make_date("transaction_year", "transaction_month", "transaction_day")
+    others = rows_of(daily.read_fact(spark, layout, "transaction_fact").where(day != F.lit(RUNS[2])).collect())
+    # Same-day scope keeps only customers and models loaded that day.
+    built = daily.build_facts_for_date(spark, layout, RUNS[2], "same_day")
+    fact = daily.read_fact(spark, layout, "transaction_fact")
+    assert fact.where(day == F.lit(RUNS[2])).count() == built["transaction_fact"]
+    assert rows_of(fact.where(day != F.lit(RUNS[2])).collect()) == others
+    empty = spark.createDataFrame([], fact.schema)
+    y, m, d = (f"transaction_{x}" for x in ("year", "month", "day"))
+    replace_partition(empty, layout.fact("transaction_fact"), {y: 2024, m: 1, d: 1})
+    left = daily.read_fact(spark, layout, "transaction_fact")
+    assert left.where(day == "2024-01-01").count() == 0 and left.count() == fact.where(day != "2024-01-01").count()
+
+
 def test_late_row_below_mark_is_not_loaded(spark, tmp_path):
     rows = [(1, dt.datetime(2024, 1, 1, 9)), (3, dt.datetime(2024, 1, 1, 10)), (2, dt.datetime(2024, 1, 2, 9))]
     src = spark.createDataFrame(rows, "id long, created_at timestamp_ntz")
