@@ -9,9 +9,9 @@ every bin is filled in the end. Bins are joined into bands, documents that
 share a band are candidates, and links are confirmed on full shingle sets.
 
 Equal sets are one node from the start, so exact copies cost one row. In a
-band, nodes are first compared with one leader each, then with the centre of
-the links found; only nodes left outside the band's main group are compared
-with the rest. Null and empty texts have
+band, nodes are first compared with one leader each; nodes left outside the
+band's main group are then compared with all others of the band, block by
+block, and only the links found leave the task. Null and empty texts have
 no shingles, link with nothing and stay on their own. A component is named by
 its smallest id; null ids count as larger than any.
 """
@@ -36,6 +36,8 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
 ROWS = 8
 BANDS = 40
+# A task holds the sets of at most two such blocks at a time.
+BLOCK_SHINGLES = 500_000
 EMPTY = np.uint64(2 ** 64 - 1)
 
 
@@ -102,6 +104,13 @@ def describe_sets(documents: DataFrame) -> DataFrame:
                                       "node long, n_shingles long, bands array<bigint>")
 
 
+def texts_of(wanted: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """``node, text``: one text of every wanted node."""
+    keys = materialize(nodes.join(wanted.distinct(), "node").select("node", "text_key"))
+    return (documents.select("text", text_key(F.col("text")).alias("text_key")).join(broadcast_within(keys), "text_key")
+            .groupBy("node").agg(F.first("text").alias("text")))
+
+
 def confirm_links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of nodes whose full shingle sets are similar enough."""
 
@@ -117,16 +126,78 @@ def confirm_links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> D
             either = sum(np.diff(offsets) for offsets, _ in sets) - both
             yield piece.select(["a", "b"]).filter(pa.array(100 * both >= SIMILAR_PERCENT * either))
 
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
-    keys = materialize(nodes.join(wanted, "node").select("node", "text_key"))
-    texts = (documents.select("text", text_key(F.col("text")).alias("text_key")).join(broadcast_within(keys), "text_key")
-             .groupBy("node").agg(F.first("text").alias("text")))
+    texts = texts_of(pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))), nodes, documents)
     # The leaders (a) are few: the texts of the others move to them.
     with_b = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
     return (with_b.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long"))
 
 
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of one cell at a time, from batches sorted by cell."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        cells = batch["cell"].to_numpy()
+        edges = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1), len(cells)]
+        for start, stop in zip(edges[:-1], edges[1:]):
+            if start == stop:
+                continue
+            if held and held[0]["cell"][0].as_py() != cells[start]:
+                yield pa.concat_batches(held)
+                held = []
+            held.append(batch.slice(start, stop - start))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def link_groups(members: DataFrame, groups: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """Links ``a, b`` between different groups that meet in a band, at least one for every two groups that have any.
+
+    Nodes of a band's largest group need no comparison with each other. A band
+    is cut into blocks by the size of its sets, and each pair of blocks is a
+    cell of its own, so no task holds a large band whole.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _cells(batches):
+            node, group, main = (cell[name].to_numpy() for name in ("node", "group", "main"))
+            sizes = cell["shingles"].value_lengths().to_numpy().astype(np.int64)
+            offsets = np.concatenate([[0], np.cumsum(sizes)])
+            distinct, codes = np.unique(cell["shingles"].flatten().to_numpy(), return_inverse=True)
+            own = np.zeros(len(distinct), bool)
+            for k in np.flatnonzero(group != main):
+                mine = codes[offsets[k]:offsets[k + 1]]
+                own[mine] = True
+                both = np.add.reduceat(own[codes], offsets[:-1], dtype=np.int64)
+                own[mine] = False
+                linked = np.flatnonzero((100 * both >= SIMILAR_PERCENT * (sizes + sizes[k] - both)) & (group != group[k]))
+                if len(linked):
+                    linked = linked[np.unique(group[linked], return_index=True)[1]]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(linked), node[k])), pa.array(node[linked])], ["a", "b"])
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            offsets, shingles = shingle_sets(piece["text"])
+            lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(shingles.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([piece["node"], lists], ["node", "shingles"])
+
+    grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    # Bands with the same members would give the same links: one of them is enough.
+    bands = (grouped.groupBy("band", "group")
+             .agg(F.count("*").alias("n"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members"))
+             .groupBy("band").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups"),
+                                  F.sum("n").alias("n"), F.bit_xor("members").alias("members"),
+                                  F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+             .where("groups > 1").dropDuplicates(["n", "members"]).select("band", "main", "blocks"))
+    mixed = materialize(grouped.join(bands, "band").select("band", "node", "group", "main", "blocks"))
+    sets = texts_of(mixed.select("node"), nodes, documents).mapInArrow(describe, "node long, shingles array<bigint>")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+                        lambda other: F.xxhash64("band", F.least(block, other), F.greatest(block, other)))
+    return (mixed.withColumn("cell", F.explode(cells)).join(sets, "node").select("cell", "node", "group", "main", "shingles")
+            .repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long"))
+
+
 def _components(links: DataFrame) -> DataFrame:
     """``node, group`` of every linked node."""
     ends = links.select(F.explode(F.array("a", "b")).alias("id"), F.xxhash64("a", "b").alias("key"))
@@ -143,37 +214,10 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     leaders = members.groupBy("band").agg(F.min("node").alias("leader"), F.max("node").alias("other")).where("leader < other")
     members = materialize(members.join(leaders.select("band", "leader"), "band"))
 
-    similar_size = lambda a, b: 100 * F.least(a, b) >= SIMILAR_PERCENT * F.greatest(a, b)
     first = members.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     links = materialize(confirm_links(first, nodes, documents))
     groups = _components(links)
-
-    # The node with the most links is the centre of its copies: it leads the band next, as long as that finds links.
-    tested = first
-    while True:
-        degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
-        grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")).join(degrees, "node", "left")
-        centres = grouped.groupBy("band").agg(F.max_by(F.struct("node", "group"), F.struct(F.coalesce("degree", F.lit(0)), "node")).alias("c"))
-        pairs = materialize(grouped.join(centres, "band").where("group != c.group")
-                            .select(F.col("c.node").alias("a"), F.col("node").alias("b")).distinct()
-                            .join(tested, ["a", "b"], "left_anti"))
-        more = materialize(confirm_links(pairs, nodes, documents))
-        if more.isEmpty():
-            break
-        links, tested = links.union(more), tested.union(pairs)
-        groups = _components(links)
-
-    # What is still outside its band's largest group may be linked with any member of another group.
-    grouped = members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    main = (grouped.groupBy("band", "group").agg(F.count("*").alias("n")).groupBy("band")
-            .agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1"))
-    grouped = materialize(grouped.join(main, "band").select("band", "node", "size", "group", "main"))
-    strays, others = grouped.where("group != main").alias("s"), grouped.alias("o")
-    second = (strays.join(others, F.expr("s.band = o.band AND s.group != o.group"))
-              .where(similar_size(F.col("s.size"), F.col("o.size")))
-              .select(F.least("s.node", "o.node").alias("a"), F.greatest("s.node", "o.node").alias("b")).distinct()
-              .join(tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    more = materialize(confirm_links(materialize(second), nodes, documents))
+    more = materialize(link_groups(members, groups, nodes, documents))
     if not more.isEmpty():
         groups = _components(links.union(more))
 
