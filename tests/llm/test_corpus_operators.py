@@ -117,7 +117,7 @@ def test_backward_search_counts_occurrences():
         assert high[0] - low[0] == want
 
 
-def test_near_duplicates_match_plain_python(documents):
+def assert_groups_match_plain_python(documents):
     rows = documents.collect()
     sets = []
     for r in rows:
@@ -126,7 +126,7 @@ def test_near_duplicates_match_plain_python(documents):
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if group[i] != group[j] and a and b and 100 * len(a & b) >= 85 * len(a | b):
                 old, new = group[i], group[j]
                 group = [new if g == old else g for g in group]
     names = {g: min((r.doc_id for r, h in zip(rows, group) if h == g and r.doc_id is not None), default=None) for g in group}
@@ -135,6 +135,23 @@ def test_near_duplicates_match_plain_python(documents):
     assert Counter(tuple(r) for r in got.collect()) == want
 
 
+def test_near_duplicates_match_plain_python(documents):
+    assert_groups_match_plain_python(documents)
+
+
+def test_near_copies_linked_only_through_others(spark, monkeypatch):
+    # Small blocks, so that every shared band is compared in several cells.
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 2000)
+    rng = random.Random(11)
+    base, rows = [f"w{k}" for k in range(160)], []
+    for k in range(120):
+        copy = list(base)
+        for place in rng.sample(range(160), rng.randint(1, 5)):
+            copy[place] = f"c{k}x{place}"
+        rows.append((k, " ".join(copy)))
+    assert_groups_match_plain_python(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
 def test_contamination_matches_plain_python(spark, documents):
     texts = made_up_texts()
     items = [(1, " ".join(texts[12].split()[100:130])), (2, "Two words"), (3, None), (4, ""), (5, "not in any text here")]
