@@ -1,24 +1,23 @@
-"""Text scores from a Katz backoff language model.
-
-Words are grouped for the contexts: the ``VOCABULARY`` most frequent words
-stand for themselves, all others share the class of rare words. A token's
-probability is that of its class after the class before it, times its own
-probability within the class. Both levels use Good-Turing discounts: seen
-pairs keep their discounted share, and what that frees goes to the unseen
-ones in proportion to the lower order, with backoff weights that make every
-context sum to one. Rare words of the training texts share their class by
-discounted counts; the freed mass is split among the estimated number of
-words that were never seen.
-
-The counts lie in two Parquet tables, ``unigrams`` (all words) and ``pairs``
-(of classes, at most ``(VOCABULARY + 2)`` squared rows, so tasks can hold the
-evaluated pairs). Frequent words are scored where the text is read; only rare
-words are shuffled to their counts. Null and empty texts are one end token.
+"""Text scores from a Katz backoff language model over word pairs.
+
+Every word stands for itself, as a context and as what follows. Both orders
+use Good-Turing discounts: seen pairs keep their discounted share, and what
+that frees goes to the unseen ones in proportion to the lower order, with a
+backoff weight for each context that makes it sum to one. The mass that the
+lower order frees is split among the estimated number of words never seen.
+
+The log probability of a text is a sum over its words and word pairs: a word
+adds its own probability and its backoff weight as a context, and a pair seen
+in training adds what it gains over backing off. These gains lie in one Parquet
+table by hashed key, which grows with the training texts. Only entries that
+make up a fixed share of all tokens, and so are few, are sent to every task;
+all others are joined to the distinct words and pairs of each text. Null and
+empty texts are one end token.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,9 +26,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carlot.llm.words import hash_words, mix, pieces, split_words, sum_by
+from carlot.llm.words import hash_words, mix, pieces, split_words
 
-VOCABULARY = 2000
+# Words (or pairs) above this part of all tokens are broadcast; there can be no more of them than this.
+COMMON = 200_000
 MAX_DISCOUNTED = 5
 END = int(mix(np.array([2 ** 63], np.uint64)).view(np.int64)[0])
 
@@ -45,29 +45,32 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], ends + 1]), tokens
 
 
-def _classes(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Index among the sorted frequent words; one past them for rare words, two past for the end."""
-    at = np.searchsorted(frequent, tokens)
-    known = frequent[np.minimum(at, len(frequent) - 1)] == tokens if len(frequent) else np.zeros(len(tokens), bool)
-    return np.where(tokens == END, len(frequent) + 1, np.where(known, at, len(frequent)))
+def _before(tokens: np.ndarray) -> np.ndarray:
+    """The token before each one; a text begins after the end of another."""
+    return np.concatenate([[END], tokens[:-1]])
 
 
-def _pairs(offsets: np.ndarray, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """Each token's class after the class before it, as one number; texts begin after an end."""
-    before = np.concatenate([[n_classes - 1], classes[:-1]])
-    before[offsets[:-1]] = n_classes - 1
-    return before * n_classes + classes
+def _pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """One number for each pair of hashes, as ``_pair_key`` gives it."""
+    bits = before.view(np.uint64)
+    return (bits << np.uint64(1) | bits >> np.uint64(63)).view(np.int64) ^ tokens
 
 
-def _count(documents: DataFrame, name: str, values) -> DataFrame:
-    """How often each of ``values(texts)`` occurs in all documents."""
+def _pair_key(before: str, word: str) -> Column:
+    return F.shiftleft(before, 1).bitwiseOR(F.shiftrightunsigned(before, 63)).bitwiseXOR(F.col(word))
+
+
+def _count(documents: DataFrame, names: list[str], values: Callable) -> DataFrame:
+    """How often each key of ``values(tokens)``, which gives the named columns and their keys, occurs in all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            found, times = np.unique(values(piece["text"]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], [name, "n"])
+            columns, keys = values(_tokens(piece["text"])[1])
+            _, first, times = np.unique(keys, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([*(pa.array(c[first]) for c in columns), pa.array(times)], [*names, "n"])
 
-    return documents.select("text").mapInArrow(count, f"{name} long, n long").groupBy(name).agg(F.sum("n").alias("n"))
+    schema = ", ".join(f"{name} long" for name in [*names, "n"])
+    return documents.select("text").mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 def discounts(count_of_counts: np.ndarray) -> np.ndarray:
@@ -85,75 +88,77 @@ def discounts(count_of_counts: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(factors) & (factors > 0) & (factors < 1), factors, plain)
 
 
-def backoff_table(pairs: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Probability of each class (column) after each class (row), from pair counts and the lower order's probabilities."""
-    kinds = np.bincount(np.minimum(pairs, MAX_DISCOUNTED + 1).astype(np.int64).ravel(), minlength=MAX_DISCOUNTED + 2)
-    exact = kinds.copy()
-    exact[MAX_DISCOUNTED + 1] = (pairs == MAX_DISCOUNTED + 1).sum()
-    factors = np.append(discounts(exact), 1.0)
-    seen = pairs * factors[np.minimum(pairs, MAX_DISCOUNTED + 1).astype(np.int64)]
-    totals = pairs.sum(1, keepdims=True)
-    kept = seen.sum(1, keepdims=True)
-    open_mass = 1 - (lower * (pairs > 0)).sum(1, keepdims=True)
-    full = (pairs > 0).all(1, keepdims=True)
-    # A context keeps at least one count's worth of mass for what it has not seen, unless it has seen everything.
-    share = np.where(full, 1.0, np.minimum(kept / np.maximum(totals, 1), totals / (totals + 1)))
-    seen = seen / np.maximum(kept, 1e-300) * share
-    return np.where(pairs > 0, seen, (1 - share) / np.maximum(open_mass, 1e-300) * lower)
+def _count_of_counts(counts: DataFrame) -> tuple[np.ndarray, int, int]:
+    """Kinds seen 0 to ``MAX_DISCOUNTED + 1`` times, all kinds and all tokens."""
+    r = F.least("n", F.lit(MAX_DISCOUNTED + 2)).alias("r")
+    rows = counts.groupBy(r).agg(F.count("*").alias("kinds"), F.sum("n").alias("tokens")).collect()
+    kinds = np.zeros(MAX_DISCOUNTED + 3, np.int64)
+    for row in rows:
+        kinds[row["r"]] = row["kinds"]
+    return kinds[:-1], int(kinds.sum()), sum(row["tokens"] for row in rows)
+
+
+def _discounted(n: str, factors: np.ndarray) -> Column:
+    """The count less its discount."""
+    factor = F.element_at(F.array(*map(F.lit, map(float, factors))), F.least(n, F.lit(MAX_DISCOUNTED)).cast("int") + 1)
+    return F.col(n) * F.when(F.col(n) > MAX_DISCOUNTED, 1.0).otherwise(factor)
+
+
+def _look_up(rows: DataFrame, key: str, words: DataFrame, least: float) -> DataFrame:
+    """``rows`` with the columns of their word in ``words``; rows of words used more than ``least`` times stay in place."""
+    common, rare = words.where(F.col("uses") > least), words.where(F.col("uses") <= least)
+    rest = rows.join(F.broadcast(common.select(key)), key, "left_anti").join(rare, key)
+    return rows.join(F.broadcast(common), key).unionByName(rest).drop("uses")
 
 
 @dataclass
 class KatzModel:
-    """Where the unigram table is, its totals, and the evaluated pairs of classes."""
+    """What each word and seen pair adds to a score (``key, gain, n, is_word``), and the totals of the training texts."""
 
-    unigrams: DataFrame
+    gains: DataFrame
     tokens: int
     kinds: int
-    frequent: np.ndarray
-    frequent_counts: np.ndarray
-    log_pairs: np.ndarray
-    rare_tokens: int
-    rare_discounts: np.ndarray
     log_unseen: float
+    least_common: float
 
 
-def train_katz(documents: DataFrame, folder: str, vocabulary: int = VOCABULARY) -> KatzModel:
-    """Count the documents' words and class pairs into tables under ``folder`` and normalise the backoff weights."""
+def train_katz(documents: DataFrame, folder: str, common: int = COMMON) -> KatzModel:
+    """Count the documents' words and word pairs into tables under ``folder`` and evaluate them there."""
     spark = documents.sparkSession
-    _count(documents, "word", lambda texts: _tokens(texts)[1]).write.parquet(f"{folder}/unigrams")
-    unigrams = spark.read.parquet(f"{folder}/unigrams")
-    words = unigrams.where(F.col("word") != END)
-    top = words.orderBy(F.desc("n"), "word").limit(vocabulary).toPandas().sort_values("word")
-    frequent, frequent_counts = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
-    n_classes = len(frequent) + 2
-
-    def class_pairs(texts: pa.Array) -> np.ndarray:
-        offsets, tokens = _tokens(texts)
-        return _pairs(offsets, _classes(tokens, frequent), n_classes)
-
-    _count(documents, "pair", class_pairs).write.parquet(f"{folder}/pairs")
-    table = spark.read.parquet(f"{folder}/pairs").toArrow()
-    pairs = np.zeros(n_classes * n_classes)
-    pairs[table["pair"].to_numpy()] = table["n"].to_numpy()
-    pairs = pairs.reshape(n_classes, n_classes)
-    lower = (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * n_classes)
-    log_pairs = np.log10(backoff_table(pairs, lower)).astype(np.float32)
-
-    count = F.least(F.col("n"), F.lit(MAX_DISCOUNTED + 2))
-    by_count = {x["r"]: x for x in unigrams.groupBy(count.alias("r")).agg(F.count("*").alias("kinds"), F.sum("n").alias("tokens")).collect()}
-    kinds = sum(x["kinds"] for x in by_count.values())
-    tokens = sum(x["tokens"] for x in by_count.values())
-    # Rare words: everything but the frequent words and the end.
-    common = np.concatenate([frequent_counts, [pairs[:, -1].sum()]]).astype(np.int64)
-    of_counts = np.array([by_count[r]["kinds"] if r in by_count else 0 for r in range(MAX_DISCOUNTED + 2)])
-    of_counts -= np.bincount(np.minimum(common, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)[:-1] * (np.arange(len(of_counts)) > 0)
-    rare_tokens = int(tokens - common.sum())
-    rare_discounts = discounts(np.maximum(of_counts, 0))
-    r = np.arange(MAX_DISCOUNTED + 1)
-    freed = float((np.maximum(of_counts, 0)[:-1] * r * (1 - rare_discounts)).sum())
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    unigrams = stored(_count(documents, ["word"], lambda tokens: ([tokens], tokens)), "unigrams")
+    pairs = stored(_count(documents, ["before", "word"], lambda tokens: (
+        [_before(tokens), tokens], _pair_keys(_before(tokens), tokens))), "pairs")
+
+    of_counts, kinds, tokens = _count_of_counts(unigrams)
+    factors, least = discounts(of_counts), tokens / common
+    freed = float((of_counts[:-1] * np.arange(MAX_DISCOUNTED + 1) * (1 - factors)).sum())
+    kept, freed = tokens - freed, max(freed, 0.5)
     unseen_kinds = max(1.0, of_counts[1] ** 2 / max(2.0 * of_counts[2], 1.0))
-    log_unseen = float(np.log10(max(freed, 0.5) / max(rare_tokens, 1) / unseen_kinds))
-    return KatzModel(unigrams, tokens, kinds, frequent, frequent_counts, log_pairs, rare_tokens, rare_discounts, log_unseen)
+    log_unseen = float(np.log10(freed / (kept + freed) / unseen_kinds))
+
+    words = unigrams.select("word", F.col("n").alias("uses"), (_discounted("n", factors) / (kept + freed)).alias("p"))
+    pair_factors = discounts(_count_of_counts(pairs)[0])
+    seen = _look_up(pairs, "word", words, least).groupBy(F.col("before").alias("word")).agg(
+        F.sum(_discounted("n", pair_factors)).alias("kept"), F.sum("p").alias("seen"))
+    # A context keeps at least one count's worth of mass for what it has not seen.
+    share = F.least(F.col("kept") / F.col("uses"), F.col("uses") / (F.col("uses") + 1))
+    unseen = F.greatest(1 - F.col("seen"), F.lit(freed / (kept + freed)))
+    words = stored(words.join(seen, "word").select(
+        "word", "uses", F.log10("p").alias("log_p"), F.log10((1 - share) / unseen).alias("log_backoff"),
+        F.log10(share / F.col("kept")).alias("log_scale")), "words")
+
+    after = _look_up(pairs, "word", words.select("word", "uses", "log_p"), least)
+    after = _look_up(after, "before", words.select(F.col("word").alias("before"), "uses", "log_backoff", "log_scale"), least)
+    gain = F.log10(_discounted("n", pair_factors)) + F.col("log_scale") - F.col("log_backoff") - F.col("log_p")
+    gains = after.select(_pair_key("before", "word").alias("key"), gain.alias("gain"), "n", F.lit(False).alias("is_word"))
+    of_words = words.select(F.col("word").alias("key"), (F.col("log_p") + F.col("log_backoff") - log_unseen).alias("gain"),
+                            F.col("uses").alias("n"), F.lit(True).alias("is_word"))
+    return KatzModel(stored(gains.union(of_words), "gains"), tokens, kinds, log_unseen, least)
 
 
 def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
@@ -162,47 +167,50 @@ def score_texts(documents: DataFrame, model: KatzModel) -> DataFrame:
     ``base_score`` is the unigram score with half a count added to each kind;
     ``score`` is the model's log10 probability of the text.
     """
-    base_total = model.tokens + 0.5 * (model.kinds + 1)
-    counts = np.concatenate([model.frequent_counts, [0, 0]])
-    shared = documents.sparkSession.sparkContext.broadcast(model.log_pairs)
-    frequent, n_classes, tokens_in_training = model.frequent, len(counts), model.tokens
-    ends = model.unigrams.where(F.col("word") == END).select("n").first()
-    counts[-1] = ends["n"] if ends else 0
+    log_base_unseen = float(np.log10(0.5 / (model.tokens + 0.5 * (model.kinds + 1))))
+    is_common = F.col("n") > model.least_common
+    table = model.gains.where(is_common).toArrow().sort_by("key")
+    uses = np.where(table["is_word"].to_numpy(), table["n"].to_numpy(), 0)
+    shared = documents.sparkSession.sparkContext.broadcast((table["key"].to_numpy(), table["gain"].to_numpy(), uses))
+    log_unseen = model.log_unseen
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_base = np.log10((counts + 0.5) / base_total)
+        common, gains, uses = (np.append(x, 0) for x in shared.value)
         for piece in pieces(batches):
             offsets, tokens = _tokens(piece["text"])
-            classes = _classes(tokens, frequent)
-            rare = classes == n_classes - 2
-            own = sum_by(shared.value.ravel()[_pairs(offsets, classes, n_classes)].astype(np.float64), offsets)
-            base, known = sum_by(np.where(rare, 0, log_base[classes]), offsets), sum_by(~rare & (counts[classes] > 0), offsets)
-            texts = np.repeat(np.arange(piece.num_rows), np.diff(offsets))[rare]
-            order = np.lexsort((tokens[rare], texts))
-            texts, words = texts[order], tokens[rare][order]
-            new = np.flatnonzero(np.append(True, (texts[1:] != texts[:-1]) | (words[1:] != words[:-1]))[:len(texts)])
-            times = np.diff(np.append(new, len(texts)))
-            # One row for what is known here, under a key that no word has, then one for each rare word.
-            rows, n = piece["row"].to_numpy(), piece.num_rows
-            none = lambda kind: pa.nulls(len(new), kind)
-            columns = [
-                pa.array(np.concatenate([rows, rows[texts[new]]])),
-                pa.array(np.concatenate([mix(rows.view(np.uint64)).view(np.int64), words[new]])),
-                pa.array(np.concatenate([np.zeros(n, np.int64), times])),
-                *(pa.concat_arrays([a, none(a.type)]) for a in (
-                    piece["doc_id"], pa.array(np.diff(offsets)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(own)))]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "word", "times", "doc_id", "n_tokens", "known", "base", "own"])
+            n, lengths = piece.num_rows, np.diff(offsets)
+            texts = np.tile(np.repeat(np.arange(n), lengths), 2)
+            keys = np.concatenate([tokens, _pair_keys(_before(tokens), tokens)])
+            at = np.searchsorted(common[:-1], keys)
+            here = (common[at] == keys) & (at < len(common) - 1)
+            add = lambda values: np.bincount(texts[here], values[at[here]], n)
+            own = [piece["doc_id"], pa.array(lengths), pa.array(add((uses > 0).astype(float)).astype(np.int64)),
+                   pa.array(lengths * log_base_unseen + add(np.log10(2.0 * uses + 1))), pa.array(lengths * log_unseen + add(gains))]
+            own = pa.StructArray.from_arrays(own, ["doc_id", "n_tokens", "known", "base", "score"])
+
+            texts, keys = texts[~here], keys[~here]
+            order = np.lexsort((keys, texts))
+            texts, keys = texts[order], keys[order]
+            new = np.ones(len(keys), bool)
+            new[1:] = (texts[1:] != texts[:-1]) | (keys[1:] != keys[:-1])
+            new = np.flatnonzero(new)
+            # One row for what is known here, under a key that no word has, then one for each other word and pair.
+            rows = piece["row"].to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([rows, rows[texts[new]]])),
+                 pa.array(np.concatenate([mix(rows.view(np.uint64)).view(np.int64), keys[new]])),
+                 pa.array(np.concatenate([np.zeros(n, np.int64), np.diff(np.append(new, len(keys)))])),
+                 pa.concat_arrays([own, pa.nulls(len(new), own.type)])], ["row", "key", "times", "own"])
 
     parts = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
-        score, f"row long, word long, times long, doc_id {id_type}, n_tokens long, known long, base double, own double")
-    n, times = F.coalesce(F.col("n"), F.lit(0)), F.col("times")
-    factor = F.element_at(F.array(*map(F.lit, map(float, model.rare_discounts))), F.least(n, F.lit(MAX_DISCOUNTED)).cast("int") + 1)
-    in_class = F.when(n == 0, F.lit(model.log_unseen)).otherwise(
-        F.log10(n * F.when(n > MAX_DISCOUNTED, 1.0).otherwise(factor) / float(max(model.rare_tokens, 1))))
-    total = lambda local, rare: (F.coalesce(F.sum(local), F.lit(0)) + F.coalesce(F.sum(F.when(times > 0, rare)), F.lit(0)))
-    return (parts.join(model.unigrams, "word", "left").groupBy("row").agg(
+        score, f"row long, key long, times long, own struct<doc_id: {id_type}, n_tokens: bigint, known: bigint, base: double, score: double>")
+    # What training has not seen adds nothing.
+    found = parts.join(model.gains.where(~is_common), "key", "left").where("times = 0 OR gain IS NOT NULL").select("row", "times", "own.*", "gain", "n", "is_word")
+    times = F.col("times")
+    total = lambda own, other: F.sum(F.when(times == 0, F.col(own)).otherwise(other))
+    return found.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"),
-        total("known", F.when(n > 0, times).otherwise(0)).alias("n_known"), F.lit(tokens_in_training).cast("long").alias("train_tokens"),
-        total("base", times * F.log10((n + 0.5) / base_total)).alias("base_score"), total("own", times * in_class).alias("score"))
-        .drop("row"))
+        total("known", F.when(F.col("is_word"), times).otherwise(0)).alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
+        total("base", F.when(F.col("is_word"), times * F.log10(2 * F.col("n") + 1)).otherwise(0.0)).alias("base_score"),
+        total("score", times * F.col("gain")).alias("score")).drop("row")

@@ -191,18 +191,58 @@ def test_mix_meets_targets_and_repeats(spark, documents):
     assert mixing.mix_sources(documents.where("false")).count() == 0
 
 
-def test_backoff_contexts_sum_to_one(spark, documents):
-    pairs = np.random.default_rng(1).poisson(0.7, (30, 30)).astype(float)
-    pairs[3], pairs[4] = 0, 9
-    lower_order = (pairs.sum(0) + 0.5) / (pairs.sum() + 15)
-    assert np.allclose(katz.backoff_table(pairs, lower_order).sum(1), 1)
-
-
-def test_language_model_scores(documents, tmp_path):
-    model = katz.train_katz(documents, str(tmp_path / "model"), vocabulary=20)
-    got = katz.score_texts(documents, model).collect()
-    assert Counter((r.doc_id, r.n_tokens) for r in got) == Counter((r.doc_id, len(words(r.text)) + 1) for r in documents.collect())
-    assert all(r.score < 0 and r.n_known == r.n_tokens for r in got)
+def plain_katz(texts):
+    """Probability of a word after another by a backoff model over all word pairs of the texts, and the words' counts."""
+    ends = [[None, *words(lower(t)), None] for t in texts]
+    single = Counter(w for t in ends for w in t[1:])
+    double = Counter(pair for t in ends for pair in zip(t, t[1:]))
+    following = {}
+    for (a, b), n in double.items():
+        following.setdefault(a, {})[b] = n
+
+    def discounted(counts):
+        factors = katz.discounts(np.array([sum(n == r for n in counts.values()) for r in range(katz.MAX_DISCOUNTED + 2)]))
+        return {k: n * (factors[n] if n <= katz.MAX_DISCOUNTED else 1) for k, n in counts.items()}
+
+    kept, pairs = discounted(single), discounted(double)
+    freed = max(0.5, sum(single.values()) - sum(kept.values()))
+    total = sum(kept.values()) + freed
+    once, twice = (sum(n == r for n in single.values()) for r in (1, 2))
+    unseen = freed / total / max(1, once ** 2 / max(2 * twice, 1))
+
+    def after(a, b):
+        lower_order = kept[b] / total if b in kept else unseen
+        if a not in following:
+            return lower_order
+        n, own = sum(following[a].values()), sum(pairs[a, w] for w in following[a])
+        share = min(own / n, n / (n + 1))
+        if b in following[a]:
+            return pairs[a, b] / own * share
+        return (1 - share) / (1 - sum(kept[w] for w in following[a]) / total) * lower_order
+
+    return after, single, freed / total / unseen
+
+
+def test_backoff_contexts_sum_to_one():
+    after, single, unseen_kinds = plain_katz(made_up_texts())
+    for context in [*list(single)[:40], "never seen"]:
+        assert np.isclose(sum(after(context, w) for w in single) + unseen_kinds * after(context, "never seen"), 1)
+
+
+# Every entry sent to all tasks, some of them, and none.
+@pytest.mark.parametrize("common", [katz.COMMON, 200, 1])
+def test_language_model_scores(spark, documents, tmp_path, common):
+    training = documents.where("doc_id != 12")
+    model = katz.train_katz(training, str(tmp_path / "model"), common)
+    after, single, _ = plain_katz([r.text for r in training.collect()])
+    tokens, want = sum(single.values()), []
+    for r in documents.collect():
+        w = [None, *words(lower(r.text)), None]
+        base = sum(np.log10((single[b] + 0.5) / (tokens + 0.5 * (len(single) + 1))) for b in w[1:])
+        want.append((r.doc_id or -1, len(w) - 1, sum(b in single for b in w[1:]), tokens, base, sum(np.log10(after(a, b)) for a, b in zip(w, w[1:]))))
+    got = [(r.doc_id or -1, *r[1:]) for r in katz.score_texts(documents, model).collect()]
+    assert np.allclose(sorted(got), sorted(want))
+    assert all(r[-1] < 0 for r in got)
 
 
 def test_url_rules_and_verdicts(spark):
