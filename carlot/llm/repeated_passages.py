@@ -6,8 +6,9 @@ anchors, and neighbouring windows mostly share one. Runs of windows whose
 anchor occurs only once are dropped. The distinct remaining runs go to shards
 by anchor; each shard builds a compressed full-text index of its runs and
 streams them through it to find the windows that occur twice. Runs of an
-anchor with very many contexts are sharded window by window instead, so no
-passage, however common, fills a shard.
+anchor with very many contexts are sharded window by window instead. Equal
+windows are counted before that, and two copies of each are enough for the
+index, so no passage, however common, fills a shard.
 
 All occurrences are removed, the first one included, judged on the input.
 Null and empty texts have no words.
@@ -103,6 +104,14 @@ def _run_texts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(cut, "shard long, run long, n long, shift long, words string")
 
 
+def _two_copies(windows: DataFrame) -> DataFrame:
+    """Each distinct window once, or twice if it has more than one place; its shard key takes the place of the run."""
+    counted = windows.groupBy("shard", "words").agg(F.sum("n").alias("places"))
+    one = F.lit(1).cast("long")
+    copies = F.explode(F.array_repeat(one, F.least("places", F.lit(2)).cast("int")))
+    return counted.select("shard", F.col("shard").alias("run"), copies.alias("n"), (one - 1).alias("shift"), "words")
+
+
 def _search_shards(runs: DataFrame) -> DataFrame:
     """``run, repeated``: for each run a bit mask of the windows that occur twice, by an index per partition."""
 
@@ -137,15 +146,29 @@ def find_repeated(documents: DataFrame) -> DataFrame:
     distinct = runs.groupBy("anchor", "run").agg(
         F.count("*").alias("n"), F.min(F.struct("text_key", "start", "windows")).alias("at"))
     distinct = materialize(distinct.select("anchor", "run", "n", "at.*"))
-    crowded = distinct.groupBy("anchor").agg(F.count("*").alias("contexts")).where(F.col("contexts") > SHARD_RUNS // 4)
-    wanted = (distinct.join(crowded, "anchor", "left").groupBy("text_key").agg(F.collect_list(F.struct(
-        "anchor", "run", "n", "start", "windows", F.col("contexts").isNotNull().alias("crowded"))).alias("runs")))
+    crowded = materialize(distinct.groupBy("anchor").agg(F.count("*").alias("contexts")).where(F.col("contexts") > SHARD_RUNS // 4))
+    flagged = distinct.join(crowded, "anchor", "left").withColumn("crowded", F.col("contexts").isNotNull())
     # If few texts are wanted, the others are dropped before the shuffle that brings copies together.
     texts = documents.select(text_key(F.col("text")).alias("text_key"), "text")
     keys = materialize(distinct.select("text_key").distinct())
     texts = texts.join(broadcast_within(keys), "text_key", "left_semi").dropDuplicates(["text_key"])
-    shards = max(1, math.ceil(distinct.count() / SHARD_RUNS))
-    found = _search_shards(_run_texts(texts.join(wanted, "text_key").select("text", "runs")).repartition(shards, "shard"))
+
+    def run_texts(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "run", "n", "start", "windows", "crowded")).alias("runs"))
+        return _run_texts(texts.join(wanted, "text_key").select("text", "runs"))
+
+    rows = flagged.agg(F.sum(F.when(F.col("crowded"), F.col("windows")).otherwise(1))).first()[0] or 0
+    shards = max(1, math.ceil(rows / SHARD_RUNS))
+    if crowded.isEmpty():
+        found = _search_shards(run_texts(flagged).repartition(shards, "shard"))
+    else:
+        windows = run_texts(flagged.where("crowded"))
+        wanted = run_texts(flagged.where("NOT crowded")).union(_two_copies(windows))
+        found = materialize(_search_shards(wanted.repartition(shards, "shard")))
+        repeated = materialize(found.select(F.col("run").alias("shard")).distinct())
+        # What the index says of a window holds in every run that has it.
+        spread = windows.select("shard", "run", "shift").join(broadcast_within(repeated), "shard")
+        found = found.union(spread.select("run", F.expr("shiftleft(1L, CAST(shift AS INT))")))
     found = found.groupBy("run").agg(F.bit_or("repeated").alias("repeated"))
     return (runs.select("text_key", "run", "start").join(found, "run").groupBy("text_key")
             .agg(F.collect_set(F.shiftleft("start", MASK_BITS).bitwiseOR(F.col("repeated"))).alias("spots")))

@@ -91,7 +91,7 @@ def test_language_of_held_out_texts(spark):
     assert language_id.train_dictionaries(df.where("false")) == {}
 
 
-def test_repeated_passages_match_plain_python(documents):
+def assert_passages_match_plain_python(documents):
     rows = documents.collect()
     window = repeated_passages.WINDOW_WORDS
     counts = Counter(tuple(w[i:i + window]) for w in (words(r.text) for r in rows) for i in range(len(w) - window + 1))
@@ -106,6 +106,22 @@ def test_repeated_passages_match_plain_python(documents):
     assert Counter(tuple(r) for r in cut.select("document.doc_id", "n_words", "n_removed", "kept_words").collect()) == want
 
 
+def test_repeated_passages_match_plain_python(documents):
+    assert_passages_match_plain_python(documents)
+
+
+def test_common_passage_reaches_the_index_twice_at_most(spark, monkeypatch):
+    # Anchors with more than five contexts count as crowded.
+    monkeypatch.setattr(repeated_passages, "SHARD_RUNS", 20)
+    search, seen = repeated_passages._search_shards, []
+    monkeypatch.setattr(repeated_passages, "_search_shards", lambda runs: seen.append(runs) or search(runs))
+    passage = " ".join(f"p{k}" for k in range(45))
+    rows = [(k, " ".join(f"a{k}x{i}" for i in range(30)) + f" {passage} " + " ".join(f"b{k}x{i}" for i in range(30))) for k in range(40)]
+    assert_passages_match_plain_python(spark.createDataFrame(rows, "doc_id long, text string"))
+    window = " ".join(passage.split()[:repeated_passages.WINDOW_WORDS])
+    assert seen[0].where(F.col("words").contains(window)).count() == 2
+
+
 def test_backward_search_counts_occurrences():
     text = np.append(np.random.default_rng(3).integers(1, 5, 400), 0)
     index = fm_index.FmIndex(text, 5)
