@@ -34,8 +34,9 @@ from carlot.workspace import materialize
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
-ROWS = 8
 BANDS = 40
+# How likely a pair that is just similar enough may be to share no band.
+MAX_MISSED = 1e-5
 # A task holds the sets of at most two such blocks at a time.
 BLOCK_SHINGLES = 500_000
 EMPTY = np.uint64(2 ** 64 - 1)
@@ -80,17 +81,26 @@ def sketches(offsets: np.ndarray, shingles: np.ndarray, size: int) -> np.ndarray
     return bins
 
 
-def describe_sets(documents: DataFrame) -> DataFrame:
+def band_rows(similar_percent: int) -> int:
+    """The most bins a band may have so that pairs of this similarity are still found."""
+    rows = 1
+    while (1 - (similar_percent / 100) ** (rows + 1)) ** BANDS <= MAX_MISSED:
+        rows += 1
+    return rows
+
+
+def describe_sets(documents: DataFrame, similar_percent: int) -> DataFrame:
     """``doc_id, text_key, node, n_shingles, bands`` of every document; node and bands are null without shingles."""
+    rows = band_rows(similar_percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             offsets, shingles = shingle_sets(piece["text"])
             sizes = np.diff(offsets)
             nodes = mix(sum_by(mix(shingles), offsets) + sizes.astype(np.uint64)).view(np.int64)
-            bins = sketches(offsets, shingles, ROWS * BANDS).reshape(len(sizes), BANDS, ROWS)
+            bins = sketches(offsets, shingles, rows * BANDS).reshape(len(sizes), BANDS, rows)
             bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bins.shape[:2]).copy()
-            for k in range(ROWS):
+            for k in range(rows):
                 bands = mix(bands + bins[:, :, k])
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1, dtype=np.int32) * BANDS),
                                              pa.array(bands.view(np.int64).ravel()))
@@ -111,7 +121,7 @@ def texts_of(wanted: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataF
             .groupBy("node").agg(F.first("text").alias("text")))
 
 
-def confirm_links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+def confirm_links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, similar_percent: int) -> DataFrame:
     """The pairs ``a, b`` of nodes whose full shingle sets are similar enough."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +134,7 @@ def confirm_links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> D
             owners, shingles = owners[order], shingles[order]
             both = np.bincount(owners[1:][(owners[1:] == owners[:-1]) & (shingles[1:] == shingles[:-1])], minlength=n)
             either = sum(np.diff(offsets) for offsets, _ in sets) - both
-            yield piece.select(["a", "b"]).filter(pa.array(100 * both >= SIMILAR_PERCENT * either))
+            yield piece.select(["a", "b"]).filter(pa.array(100 * both >= similar_percent * either))
 
     texts = texts_of(pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))), nodes, documents)
     # The leaders (a) are few: the texts of the others move to them.
@@ -150,7 +160,7 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def link_groups(members: DataFrame, groups: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+def link_groups(members: DataFrame, groups: DataFrame, nodes: DataFrame, documents: DataFrame, similar_percent: int) -> DataFrame:
     """Links ``a, b`` between different groups that meet in a band, at least one for every two groups that have any.
 
     Nodes of a band's largest group need no comparison with each other. A band
@@ -170,7 +180,7 @@ def link_groups(members: DataFrame, groups: DataFrame, nodes: DataFrame, documen
                 own[mine] = True
                 both = np.add.reduceat(own[codes], offsets[:-1], dtype=np.int64)
                 own[mine] = False
-                linked = np.flatnonzero((100 * both >= SIMILAR_PERCENT * (sizes + sizes[k] - both)) & (group != group[k]))
+                linked = np.flatnonzero((100 * both >= similar_percent * (sizes + sizes[k] - both)) & (group != group[k]))
                 if len(linked):
                     linked = linked[np.unique(group[linked], return_index=True)[1]]
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(linked), node[k])), pa.array(node[linked])], ["a", "b"])
@@ -204,9 +214,9 @@ def _components(links: DataFrame) -> DataFrame:
     return min_label_components(ends.select("id").distinct(), ends).select(F.col("id").alias("node"), F.col("cluster_id").alias("group"))
 
 
-def group_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``doc_id, text_key, n_shingles, component_id, kept`` for every document."""
-    described = materialize(describe_sets(documents))
+def group_near_duplicates(documents: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """``doc_id, text_key, n_shingles, component_id, kept`` for every document; pairs from ``similar_percent`` up are linked."""
+    described = materialize(describe_sets(documents, similar_percent))
     nodes = materialize(described.where("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), F.first("n_shingles").alias("size")))
     bands = described.where("node IS NOT NULL").groupBy("node").agg(F.first("bands").alias("bands"), F.first("n_shingles").alias("size"))
@@ -215,9 +225,9 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     members = materialize(members.join(leaders.select("band", "leader"), "band"))
 
     first = members.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    links = materialize(confirm_links(first, nodes, documents))
+    links = materialize(confirm_links(first, nodes, documents, similar_percent))
     groups = _components(links)
-    more = materialize(link_groups(members, groups, nodes, documents))
+    more = materialize(link_groups(members, groups, nodes, documents, similar_percent))
     if not more.isEmpty():
         groups = _components(links.union(more))
 

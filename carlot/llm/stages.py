@@ -14,6 +14,9 @@ from carlot.llm import contamination, mixing, near_duplicates, repeated_passages
 from carlot.llm.contamination import text_key
 from carlot.llm.queries import read_table
 
+# From this similarity up, documents count as copies of each other.
+COPY_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
@@ -23,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each near-duplicate group, that with the smallest id; repeated rows of it count once."""
-    groups = near_duplicates.group_near_duplicates(docs).where("kept").select("doc_id", "text_key").distinct()
+    groups = near_duplicates.group_near_duplicates(docs, COPY_PERCENT).where("kept").select("doc_id", "text_key").distinct()
     packed = docs.select(F.struct(*docs.columns).alias("document"), docs["doc_id"].alias("id"), text_key(docs["text"]).alias("text_key"))
     chosen = packed.join(groups, F.equal_null(packed["id"], groups["doc_id"]) & (packed["text_key"] == groups["text_key"]), "left_semi")
     return chosen.dropDuplicates(["text_key"]).select("document.*")

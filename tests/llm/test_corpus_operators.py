@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carlot.llm import (contamination, fm_index, katz, language_id, line_quality, mixing, near_duplicates, repeated_passages,
-                        toxicity, url_filter, warc)
+                        stages, toxicity, url_filter, warc)
 from carlot.llm.url_filter import UrlRule
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -133,7 +133,7 @@ def test_backward_search_counts_occurrences():
         assert high[0] - low[0] == want
 
 
-def assert_groups_match_plain_python(documents):
+def assert_groups_match_plain_python(documents, percent=85):
     rows = documents.collect()
     sets = []
     for r in rows:
@@ -142,12 +142,12 @@ def assert_groups_match_plain_python(documents):
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if group[i] != group[j] and a and b and 100 * len(a & b) >= 85 * len(a | b):
+            if group[i] != group[j] and a and b and 100 * len(a & b) >= percent * len(a | b):
                 old, new = group[i], group[j]
                 group = [new if g == old else g for g in group]
     names = {g: min((r.doc_id for r, h in zip(rows, group) if h == g and r.doc_id is not None), default=None) for g in group}
     want = Counter((r.doc_id, len(s), names[g] if s else r.doc_id) for r, s, g in zip(rows, sets, group))
-    got = near_duplicates.group_near_duplicates(documents).select("doc_id", "n_shingles", "component_id")
+    got = near_duplicates.group_near_duplicates(documents, percent).select("doc_id", "n_shingles", "component_id")
     assert Counter(tuple(r) for r in got.collect()) == want
 
 
@@ -168,6 +168,19 @@ def test_near_copies_linked_only_through_others(spark, monkeypatch):
     assert_groups_match_plain_python(spark.createDataFrame(rows, "doc_id long, text string"))
 
 
+def test_stage_drops_near_copies_from_80_percent(spark):
+    base = [f"w{k}" for k in range(160)]
+    # 141 of 171 shingles are shared by the first two, 136 of 176 by the first and the last.
+    copy = lambda name, places: " ".join(name if k in places else w for k, w in enumerate(base))
+    rows = [(1, copy("", [])), (2, copy("changed", [40, 80, 120])), (3, copy("other", [30, 60, 90, 130]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert_groups_match_plain_python(docs, stages.COPY_PERCENT)
+    assert sorted(r.doc_id for r in stages.keep_one_of_each_group(spark, docs, "").collect()) == [1, 3]
+    for percent in (stages.COPY_PERCENT, near_duplicates.SIMILAR_PERCENT):
+        rows = near_duplicates.band_rows(percent)
+        assert (1 - (percent / 100) ** rows) ** near_duplicates.BANDS < 1e-5
+
+
 def test_contamination_matches_plain_python(spark, documents):
     texts = made_up_texts()
     items = [(1, " ".join(texts[12].split()[100:130])), (2, "Two words"), (3, None), (4, ""), (5, "not in any text here")]
