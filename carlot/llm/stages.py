@@ -25,11 +25,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest id; repeated rows of it count once."""
+    """One document of each near-duplicate group, that with the smallest id; repeated rows of it count once.
+
+    Documents without words are copies of nothing, so each of them stays.
+    """
     groups = near_duplicates.group_near_duplicates(docs, COPY_PERCENT).where("kept").select("doc_id", "text_key").distinct()
     packed = docs.select(F.struct(*docs.columns).alias("document"), docs["doc_id"].alias("id"), text_key(docs["text"]).alias("text_key"))
     chosen = packed.join(groups, F.equal_null(packed["id"], groups["doc_id"]) & (packed["text_key"] == groups["text_key"]), "left_semi")
-    return chosen.dropDuplicates(["text_key"]).select("document.*")
+    return chosen.dropDuplicates(["id", "text_key"]).select("document.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

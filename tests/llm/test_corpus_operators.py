@@ -181,6 +181,12 @@ def test_stage_drops_near_copies_from_80_percent(spark):
         assert (1 - (percent / 100) ** rows) ** near_duplicates.BANDS < 1e-5
 
 
+def test_stage_keeps_every_document_without_words(spark):
+    rows = [(1, None), (2, None), (3, ""), (4, ""), (4, ""), (5, "same text"), (6, "same text"), (5, "same text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in stages.keep_one_of_each_group(spark, docs, "").collect()) == [1, 2, 3, 4, 5]
+
+
 def test_contamination_matches_plain_python(spark, documents):
     texts = made_up_texts()
     items = [(1, " ".join(texts[12].split()[100:130])), (2, "Two words"), (3, None), (4, ""), (5, "not in any text here")]
