@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carlot.operators import synth
 from carlot.plans import synthetic as sy
 from carlot.sources.tables import read_source
+from carlot.workspace import materialize
 from conftest import data_dir, rows_of
 
 
@@ -87,3 +88,18 @@ def test_dense_index_is_a_bijection(spark, bits):
     got = sorted((r.id, r.idx) for r in idx.collect())
     keys = sorted(r.id for r in parent.collect())
     assert got == list(zip(keys, range(len(keys))))
+
+
+def test_one_distant_key_leaves_buckets_even(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(synth, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    parent = spark.range(8000).union(spark.range(10 ** 15, 10 ** 15 + 1))
+    # Ranges as small as these would be joined into one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = sorted((r.id, r.idx) for r in synth.dense_key_index(parent).collect())
+        largest = stored[0].groupBy("bucket").count().agg(F.max("count")).first()[0]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == list(zip([*range(8000), 10 ** 15], range(8001)))
+    assert largest <= 2000
