@@ -51,3 +51,15 @@ def materialize(df):
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def store(df, name: str = "stage"):
+    """Write ``df`` as Parquet to the shared checkpoint folder and read it back.
+
+    Like ``materialize`` this computes ``df`` once and cuts its lineage, but
+    keeps only one compressed, columnar copy and nothing in executor memory,
+    which suits large tables and tables read by column.
+    """
+    folder = new_work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
