@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlot.llm import (contamination, katz, language_id, line_quality, mixing, near_duplicates, repeated_passages, toxicity,
-                        url_filter, warc)
+from carlot.llm import (contamination, divergence, fingerprints, hard_negatives, katz, language_id, line_quality, mixing,
+                        near_duplicates, repeated_passages, toxicity, url_filter, warc)
 from carlot.llm.samples import id_remainder
 from carlot.llm.url_filter import UrlRule
 from carlot.workspace import new_work_dir
@@ -98,3 +98,20 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     model = katz.train_katz(documents.where(~held_out), new_work_dir(spark, "katz"))
     return katz.score_texts(documents, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of every document among fingerprints that differ in at most four bits."""
+    found = fingerprints.group_similar(read_table(spark, root, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def hard_negatives_of_anchors(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; every seventh row counts under the next label, as noise."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(read_table(spark, root, "embeddings"), "vec_id", label, "embedding", F.col("id") % 100 == 0)
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's terms diverge from the other sources of its language."""
+    return divergence.audit_sources(read_table(spark, root, "documents"))
