@@ -112,6 +112,7 @@ def keep_terms(counts: DataFrame, min_documents: int) -> DataFrame:
     in_block = Window.partitionBy("lang", "block").orderBy("term")
     return (kept.join(totals, "lang")
             .withColumn("block", F.pmod(F.xxhash64("term"), F.ceil(F.col("terms") / TERM_BLOCK)))
+            .repartition("lang", "block")  # else a language's terms are numbered by one task
             .select("lang", "term", smoothed_share(F.col("n"), F.col("total"), F.col("terms")).alias("share"), "terms", "block",
                     (F.row_number().over(in_block) - 1).alias("place")))
 
