@@ -23,12 +23,14 @@ Two ways to apply the rule:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carlot.functions.dates import date_range, parse_run_date, parts_to_date, split_date, stamp_load_date
+from carlot.functions.dates import date_range, parse_run_date, part_names, parts_to_date, split_date, stamp_load_date
+from carlot.operators.ranking import partition_filter
 from carlot.schemas import LAKE_PARTITION_COLUMNS
 from carlot.workspace import materialize
 
@@ -57,61 +59,116 @@ def read_lake_or_none(spark: SparkSession, lake_path: str) -> DataFrame | None:
         raise
 
 
-def high_water_mark(lake: DataFrame | None, key: str = "id", newest_only: bool = True):
-    """Largest key in the lake; None for a first load. A lake without the key is an error.
-
-    Every insert-only run loads keys above all keys loaded before it, so the
-    largest key lies in the newest load date: with ``newest_only`` the mark is
-    read from that one partition (found from folder names alone) instead of
-    scanning the key column of the whole history.
-    """
+def high_water_mark(lake: DataFrame | None, key: str = "id"):
+    """Largest key in the lake; None for a first load. A lake without the key is an error."""
     if lake is None:
         return None
     if key not in lake.columns:
         raise ValueError(f"lake has no {key!r} column; refusing to ingest into it")
-    if newest_only and all(c in lake.columns for c in LAKE_PARTITION_COLUMNS):
-        newest = lake.agg(F.max(F.struct(*LAKE_PARTITION_COLUMNS)).alias("k")).first()["k"]
-        if newest is None:
-            return None
-        y, m, d = LAKE_PARTITION_COLUMNS
-        lake = lake.where((F.col(y) == newest[0]) & (F.col(m) == newest[1]) & (F.col(d) == newest[2]))
     return lake.agg(F.max(key)).first()[0]
 
 
+def partition_dates(spark: SparkSession, path: str, prefix: str = "") -> Iterator[tuple[int, int, int]]:
+    """The dates of a partitioned table, newest first, from folder names alone.
+
+    Folders are listed as far as the caller reads on: the newest date takes
+    three listings, however long the history. ``month=02`` and ``month=2`` are
+    one partition. A date may hold no rows, if a rebuild emptied it.
+    """
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    root = path_of(path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def below(folders, names):
+        if not names:
+            yield ()
+            return
+        found: dict[int, list] = {}
+        for folder in folders:
+            for status in files.listStatus(folder):
+                name, _, value = status.getPath().getName().partition("=")
+                if status.isDirectory() and name == names[0] and value.isdigit():
+                    found.setdefault(int(value), []).append(status.getPath())
+        for value in sorted(found, reverse=True):
+            for rest in below(found[value], names[1:]):
+                yield value, *rest
+
+    if files.exists(root):
+        yield from below([root], part_names(prefix))
+
+
+def newest_mark(spark: SparkSession, lake_path: str, before: dt.date, key: str = "id"):
+    """Largest key loaded before ``before``, read from the newest date that has rows; None if there is none.
+
+    Every insert-only run loads keys above all keys loaded before it, so one
+    partition is enough.
+    """
+    lake = spark.read.parquet(lake_path)
+    for y, m, d in partition_dates(spark, lake_path):
+        if dt.date(y, m, d) < before:
+            mark = high_water_mark(partition_filter(lake, y, m, d), key)
+            if mark is not None:
+                return mark
+    return None
+
+
+def _loads_path(lake_path: str) -> str:
+    # Readers of the lake skip folders that begin with an underscore.
+    return f"{lake_path}/_loads"
+
+
+def record_load(spark: SparkSession, lake_path: str, load_date: dt.date, mark: int) -> None:
+    """Note that a load on ``load_date`` is complete and left ``mark`` as the lake's largest key."""
+    (spark.createDataFrame([(load_date, mark)], "load_date date, mark long").coalesce(1)
+     .write.mode("append").parquet(_loads_path(lake_path)))
+
+
+def last_load(spark: SparkSession, lake_path: str):
+    """``(load_date, mark)`` of the complete load with the largest key; None if none was recorded."""
+    loads = read_lake_or_none(spark, _loads_path(lake_path))
+    return None if loads is None else loads.agg(F.max(F.struct("mark", "load_date")).alias("last")).first()["last"]
+
+
 def incremental_ingest(spark: SparkSession, source: DataFrame, lake_path: str, run_date,
                        key: str = "id", ts: str = "created_at") -> int:
-    """Run one day's insert-only ingest into ``lake_path``; return the number of rows appended.
+    """Run one insert-only load into ``lake_path``, stamped ``run_date``; return the number of rows appended.
+
+    A date may be loaded more than once: each load takes the visible keys above
+    the largest key of the lake. Complete loads are recorded beside the lake,
+    so keys above the last recorded mark can only come from a load that
+    stopped midway; the next one then starts from that mark and leaves out what
+    is stored, whichever keys the stopped load had published. In a lake without
+    records, the mark comes from the load dates before ``run_date``. Repeated
+    copies of a key are loaded once.
 
-    Repeated copies of a key in the increment are loaded once. The mark comes
-    from the load dates before ``run_date``; keys stored on that date or later
-    are left out. So a rerun of a finished date writes nothing, and a run that
-    stopped with only some of its files published is completed, whichever keys
-    those files hold.
     The read is bounded by ``(mark, upper]`` with ``upper`` fixed first, which a
-    JDBC source receives as a pushed-down key range.
+    JDBC source receives as a pushed-down key range. Rows are counted while they
+    are written.
     """
     day = parse_run_date(run_date)
-    lake, stored = read_lake_or_none(spark, lake_path), None
-    if lake is not None and {key, *LAKE_PARTITION_COLUMNS} <= set(lake.columns):
-        stored = lake.where(parts_to_date() >= F.lit(day)).select(key)
-        lake = lake.where(parts_to_date() < F.lit(day))
-    mark = high_water_mark(lake, key)
+    lake, stored, last, mark = read_lake_or_none(spark, lake_path), None, None, None
+    if lake is not None:
+        if key not in lake.columns:
+            raise ValueError(f"lake has no {key!r} column; refusing to ingest into it")
+        last = last_load(spark, lake_path)
+        mark = last["mark"] if last else newest_mark(spark, lake_path, day, key)
+        stored = new_rows(lake.where(parts_to_date() >= F.lit(last["load_date"] if last else day)), mark, key).select(key)
     visible = new_rows(visible_rows(source, day, ts), mark, key)
-    # Fix the upper key before reading, so the count and the write see the
-    # same key range even if a live source gains rows in between.
+    # Fix the upper key before reading, so that a live source that gains rows
+    # in between does not move the mark that is recorded at the end.
     upper = visible.agg(F.max(key)).first()[0]
-    if upper is None:
-        return 0
-    pending = visible.where(F.col(key) <= F.lit(upper)).dropDuplicates([key])
-    if stored is not None:
-        pending = pending.join(stored, key, "left_anti").select(*source.columns)
-    pending = pending.persist()
-    try:
-        n = pending.count()
-        if n:
-            write_lake(stamp_load_date(pending, day), lake_path)
-    finally:
-        pending.unpersist()
+    unfinished = high_water_mark(stored, key)
+    n = 0
+    if upper is not None:
+        pending = visible.where(F.col(key) <= F.lit(upper)).dropDuplicates([key])
+        if unfinished is not None:
+            pending = pending.join(stored, key, "left_anti").select(*source.columns)
+        if unfinished is None or not pending.isEmpty():
+            written = Observation()
+            write_lake(stamp_load_date(pending.observe(written, F.count(F.lit(1)).alias("n")), day), lake_path)
+            n = written.get["n"]
+    if n or unfinished is not None:
+        record_load(spark, lake_path, day, max(x for x in (upper, unfinished) if x is not None))
     return n
 
 

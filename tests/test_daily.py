@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from carlot.functions.dates import date_range
 from carlot.operators import facts as fx
-from carlot.operators.ingest import incremental_ingest, replay_ingest
+from carlot.operators.ingest import (high_water_mark, incremental_ingest, last_load, newest_mark, partition_dates,
+                                     replay_ingest)
 from carlot.plans import daily
 from carlot.schemas import SOURCE_TABLES
 from carlot.sources.lake import replace_partition
@@ -147,12 +148,37 @@ def test_stored_tables_match_reference_sql(spark, query, sql):
 
 
 def test_mark_from_newest_partition_equals_full_scan(spark, sources, tmp_path):
-    from carlot.operators.ingest import high_water_mark
-    layout = daily.Layout(str(tmp_path))
+    lake_path = daily.Layout(str(tmp_path)).lake("dealer_transactions")
     for d in RUNS[:3]:
-        incremental_ingest(spark, sources["dealer_transactions"], layout.lake("dealer_transactions"), d)
-    lake = spark.read.parquet(layout.lake("dealer_transactions"))
-    assert high_water_mark(lake) == high_water_mark(lake, newest_only=False) == lake.agg(F.max("id")).first()[0]
+        incremental_ingest(spark, sources["dealer_transactions"], lake_path, d)
+    lake = spark.read.parquet(lake_path)
+    assert newest_mark(spark, lake_path, RUNS[3]) == high_water_mark(lake) == last_load(spark, lake_path)["mark"]
+    # An emptied date does not hide the mark of the one before.
+    replace_partition(lake.limit(0), lake_path, {"year": 2024, "month": 1, "day": 4})
+    assert next(partition_dates(spark, lake_path)) == (2024, 1, 4)
+    assert newest_mark(spark, lake_path, RUNS[4]) == high_water_mark(lake)
+
+
+def test_newest_date_comes_from_folder_names(spark, tmp_path):
+    assert list(partition_dates(spark, str(tmp_path / "missing"))) == []
+    for folder in ("year=2023/month=12/day=31", "year=2024/month=02/day=9", "year=2024/month=2/day=10", "year=2024/month=1/day=30", "_loads"):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "part-0.parquet").write_text("not a data file: reading it would fail")
+    assert list(partition_dates(spark, str(tmp_path))) == [(2024, 2, 10), (2024, 2, 9), (2024, 1, 30), (2023, 12, 31)]
+
+
+def test_second_load_on_a_date_obeys_the_mark(spark, tmp_path):
+    # Made-up rows: id 5 commits late, after ids 1 and 10 were loaded that day.
+    rows = [(1, dt.datetime(2024, 1, 1, 9)), (10, dt.datetime(2024, 1, 1, 10)), (5, dt.datetime(2024, 1, 1, 11)),
+            (12, dt.datetime(2024, 1, 1, 13)), (14, dt.datetime(2024, 1, 1, 14))]
+    src = spark.createDataFrame(rows, "id long, created_at timestamp_ntz")
+    lake = str(tmp_path / "lake")
+    assert incremental_ingest(spark, src.where("id IN (1, 10)"), lake, "2024-01-01") == 2
+    # The second load stopped after publishing only id 14; running it again completes it.
+    src.where("id = 14").write.mode("append").parquet(f"{lake}/year=2024/month=1/day=1")
+    assert incremental_ingest(spark, src, lake, "2024-01-01") == 1
+    assert incremental_ingest(spark, src, lake, "2024-01-01") == 0
+    assert sorted(r.id for r in spark.read.parquet(lake).collect()) == [1, 10, 12, 14]
 
 
 def test_command_line_daily_run(spark, tmp_path):
