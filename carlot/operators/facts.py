@@ -99,6 +99,13 @@ def _reason() -> Column:
             .when(F.col("model_id_key").isNull(), "unknown_model"))
 
 
+def match_facts(facts_lake: DataFrame, customers_lake: DataFrame, models_lake: DataFrame,
+                scope: str = "cumulative") -> DataFrame:
+    """Every fact lake row with its names, ``load_date`` and ``reject_reason`` (null when the fact keeps it)."""
+    joined = _joined(facts_lake, customers_lake, models_lake, scope, "left")
+    return joined.select(*facts_lake.columns, "customer_name", "model_name", "load_date", _reason().alias("reject_reason"))
+
+
 def classify_facts(facts_lake, customers_lake, models_lake, spec: FactSpec,
                    scope: str = "cumulative") -> DataFrame:
     """Every lake fact row with its fact columns and ``reject_reason`` (null when kept).
@@ -106,12 +113,12 @@ def classify_facts(facts_lake, customers_lake, models_lake, spec: FactSpec,
     Built on left joins, so the fact and its rejects come from one plan and
     together hold each loaded row exactly once.
     """
-    joined = _joined(facts_lake, customers_lake, models_lake, scope, "left")
-    return joined.select(
+    matched = match_facts(facts_lake, customers_lake, models_lake, scope)
+    return matched.select(
         "customer_id", "customer_name", "model_id", "model_name",
         F.col("id").alias(spec.key_alias), *spec.measures,
         *[c.alias(n) for n, c in split_date(F.col("load_date"), spec.prefix).items()],
-        "load_date", _reason().alias("reject_reason"))
+        "load_date", "reject_reason")
 
 
 def fact_rejects(facts_lake, customers_lake, models_lake, spec: FactSpec,

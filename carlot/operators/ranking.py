@@ -63,3 +63,12 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     """
     limited = df.orderBy(*order).limit(k)
     return limited.select(F.row_number().over(Window.orderBy(*order)).alias(rank_col), *df.columns)
+
+
+def top_k_within(df: DataFrame, by: str, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each ``by`` value by ``order``, with their rank.
+
+    Spark keeps only ``k`` rows of a value per task before it shuffles them,
+    so a value that holds most rows costs no more than the others.
+    """
+    return df.withColumn(rank_col, F.row_number().over(Window.partitionBy(by).orderBy(*order))).where(F.col(rank_col) <= k)

@@ -10,19 +10,20 @@ new warehouse is seeded without hundreds of small jobs.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carlot.functions.dates import date_range, parse_run_date, parts_to_date
 from carlot.operators import facts as fx
-from carlot.operators.ingest import incremental_ingest, replay_many, write_lake_balanced
+from carlot.operators.ingest import incremental_ingest, partition_dates, record_load, replay_many, write_lake_balanced
 from carlot.schemas import (REVIEW_FACT_SCHEMA, SOURCE_TABLES, TRANSACTION_FACT_SCHEMA, lake_schema)
 from carlot.plans.warehouse import SPAN_END, SPAN_START, fact_sql, lake_sql
 from carlot.sources.lake import replace_partition, scan_day, scan_partitioned, write_partitions
 from carlot.sources.tables import read_sources
-from carlot.workspace import new_work_dir
+from carlot.workspace import new_work_dir, store
 
 FACTS = {
     "transaction_fact": (fx.TRANSACTION_FACT, "dealer_transactions", TRANSACTION_FACT_SCHEMA),
@@ -32,7 +33,7 @@ FACTS = {
 
 @dataclass(frozen=True)
 class Layout:
-    """Folder layout of one warehouse: a lake per source table, a folder per fact."""
+    """Folder layout of one warehouse: a lake per source table, a folder per fact and one for the report pages."""
 
     root: str
 
@@ -45,6 +46,10 @@ class Layout:
     def rejects(self, name: str) -> str:
         return f"{self.root}/warehouse/{name}_rejects"
 
+    @property
+    def pages(self) -> str:
+        return f"{self.root}/warehouse/report_pages"
+
 
 def read_lake(spark: SparkSession, layout: Layout, table: str) -> DataFrame:
     return scan_partitioned(spark, layout.lake(table), lake_schema(table))
@@ -54,32 +59,38 @@ def read_fact(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
     return scan_partitioned(spark, layout.fact(name), FACTS[name][2])
 
 
-def _lakes_upto(spark, layout, run_date):
-    """Lake rows with a load date on or before ``run_date`` (partition-pruned)."""
-    out = {}
-    for t in ("customers", "car_models", "dealer_transactions", "reviews"):
-        lake = read_lake(spark, layout, t)
-        out[t] = lake.where(parts_to_date() <= F.lit(run_date))
-    return out
+def read_rejects(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
+    """The loaded rows that a fact leaves out, with the reason."""
+    return scan_partitioned(spark, layout.rejects(name), f"{FACTS[name][0].key_alias} long, reason string, load_date date")
+
+
+def _lakes_upto(spark, layout, run_date, table):
+    """The rows of a fact lake and both dimensions with a load date on or before ``run_date`` (partition-pruned)."""
+    return [read_lake(spark, layout, t).where(parts_to_date() <= F.lit(run_date)) for t in (table, "customers", "car_models")]
 
 
-def build_facts_for_date(spark: SparkSession, layout: Layout, run_date, scope: str = "cumulative") -> dict:
-    """Rebuild one date's fact and reject partitions from the lakes; return the fact row counts."""
+def _split_classified(classified: DataFrame, spec: fx.FactSpec) -> tuple[DataFrame, DataFrame]:
+    fact = classified.where(F.col("reject_reason").isNull()).select(*spec.columns)
+    rejects = classified.where(F.col("reject_reason").isNotNull()).select(
+        spec.key_alias, "load_date", F.col("reject_reason").alias("reason"))
+    return fact, rejects
+
+
+def build_facts_for_date(spark: SparkSession, layout: Layout, run_date, scope: str = "cumulative", names=tuple(FACTS)) -> dict:
+    """Rebuild one date's partitions of the named facts and their rejects from the lakes; return the fact row counts."""
     day = parse_run_date(run_date)
-    lakes = _lakes_upto(spark, layout, day)
     counts = {}
-    for name, (spec, table, _) in FACTS.items():
-        todays = lakes[table].where(parts_to_date() == F.lit(day))
-        classified = fx.classify_facts(todays, lakes["customers"], lakes["car_models"], spec, scope).persist()
-        try:
-            fact = classified.where(F.col("reject_reason").isNull()).select(*spec.columns)
-            rejects = classified.where(F.col("reject_reason").isNotNull()).select(
-                spec.key_alias, "load_date", F.col("reject_reason").alias("reason"))
-            replace_partition(fact, layout.fact(name), dict(zip(spec.partition_columns, (day.year, day.month, day.day))))
-            replace_partition(rejects, layout.rejects(name), {"load_date": day})
-            counts[name] = fact.count()
-        finally:
-            classified.unpersist()
+    for name in names:
+        spec, table, _ = FACTS[name]
+        lake, customers, models = _lakes_upto(spark, layout, day, table)
+        # The fact and its rejects come from one join, stored for the two writes.
+        classified = store(fx.classify_facts(lake.where(parts_to_date() == F.lit(day)), customers, models, spec, scope), name)
+        fact, rejects = _split_classified(classified, spec)
+        written = Observation()
+        replace_partition(fact.observe(written, F.count(F.lit(1)).alias("n")), layout.fact(name),
+                          dict(zip(spec.partition_columns, (day.year, day.month, day.day))))
+        replace_partition(rejects, layout.rejects(name), {"load_date": day})
+        counts[name] = written.get["n"]
     return counts
 
 
@@ -93,25 +104,29 @@ def run_daily_batch(spark: SparkSession, sources: dict[str, DataFrame], layout:
 
 
 def backfill(spark: SparkSession, sources: dict[str, DataFrame], layout: Layout, runs,
-             scope: str = "cumulative") -> None:
-    """Seed empty lakes and facts with what daily runs on ``runs`` would have produced."""
+             scope: str = "cumulative", names=tuple(FACTS)) -> None:
+    """Seed lakes of ``sources`` and the named facts with what daily runs on ``runs`` would have produced.
+
+    Repeating a backfill replaces its dates. A lake that already holds other
+    dates is refused before anything is written: it was loaded by a different
+    series of runs, and its rows would be loaded again under new dates.
+    """
     runs = [parse_run_date(r) for r in runs]
-    for t, lake in replay_many({t: sources[t] for t in SOURCE_TABLES}, runs).items():
-        write_lake_balanced(lake, layout.lake(t))
-    lakes = {t: read_lake(spark, layout, t) for t in ("customers", "car_models", "dealer_transactions", "reviews")}
-    for name, (spec, table, _) in FACTS.items():
-        # Both the fact and its rejects come from one join; keep it for the second write.
-        classified = fx.classify_facts(lakes[table], lakes["customers"], lakes["car_models"], spec,
-                                       scope).persist()
-        try:
-            fact = classified.where(F.col("reject_reason").isNull()).select(*spec.columns)
-            write_partitions(fact.hint("rebalance", *spec.partition_columns), layout.fact(name),
-                             spec.partition_columns)
-            rejects = classified.where(F.col("reject_reason").isNotNull()).select(
-                spec.key_alias, "load_date", F.col("reject_reason").alias("reason"))
-            write_partitions(rejects, layout.rejects(name), ["load_date"])
-        finally:
-            classified.unpersist()
+    for t in sources:
+        other = next((d for d in partition_dates(spark, layout.lake(t)) if dt.date(*d) not in set(runs)), None)
+        if other:
+            raise ValueError(f"the lake of {t} already holds {dt.date(*other)}, which is not among the dates to backfill")
+    for t, lake in replay_many(sources, runs).items():
+        written = Observation()
+        write_lake_balanced(lake.observe(written, F.max("id").alias("mark")), layout.lake(t))
+        if written.get["mark"] is not None:
+            record_load(spark, layout.lake(t), max(runs), written.get["mark"])
+    for name in names:
+        spec, table, _ = FACTS[name]
+        lakes = [read_lake(spark, layout, t) for t in (table, "customers", "car_models")]
+        fact, rejects = _split_classified(store(fx.classify_facts(*lakes, spec, scope), name), spec)
+        write_partitions(fact.hint("rebalance", *spec.partition_columns), layout.fact(name), spec.partition_columns)
+        write_partitions(rejects, layout.rejects(name), ["load_date"])
 
 
 def batch_report(spark: SparkSession, layout: Layout, runs) -> DataFrame:
@@ -148,7 +163,7 @@ def _seeded_layout(spark: SparkSession, source_root: str, tables=None) -> Layout
     layout = Layout(new_work_dir(spark, "warehouse"))
     sources = read_sources(spark, source_root)
     if tables is None:
-        backfill(spark, sources, layout, date_range(*SPAN))
+        backfill(spark, {t: sources[t] for t in SOURCE_TABLES}, layout, date_range(*SPAN))
     else:
         for t, lake in replay_many({t: sources[t] for t in tables}, date_range(*SPAN)).items():
             write_lake_balanced(lake, layout.lake(t))

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlot.functions.text import explode_tokens, tokens
-from carlot.operators.ranking import distribution, latest_snapshot, share, top_k
+from carlot.operators.facts import REVIEW_FACT
+from carlot.operators.ranking import distribution, share, top_k
 from carlot.plans.warehouse import REVIEW_FACT_CUMULATIVE_SQL, Warehouse
 from carlot.workspace import materialize
 
-PREFIX = "review_"
-
 
 def review_snapshot(spark: SparkSession, source_root: str) -> DataFrame:
-    return latest_snapshot(Warehouse(spark, source_root).review_fact(), PREFIX)
+    return Warehouse(spark, source_root).latest_fact("reviews", REVIEW_FACT)
 
 
 # ---------------------------------------------------------------- operators

@@ -10,15 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlot.operators.ranking import distribution, latest_snapshot, share, top_k, with_share
+from carlot.operators.facts import TRANSACTION_FACT
+from carlot.operators.ranking import distribution, share, top_k, with_share
 from carlot.plans.warehouse import TRANSACTION_FACT_CUMULATIVE_SQL, Warehouse
 from carlot.workspace import materialize
 
-PREFIX = "transaction_"
-
 
 def transaction_snapshot(spark: SparkSession, source_root: str) -> DataFrame:
-    return latest_snapshot(Warehouse(spark, source_root).transaction_fact(), PREFIX)
+    return Warehouse(spark, source_root).latest_fact("dealer_transactions", TRANSACTION_FACT)
 
 
 # ---------------------------------------------------------------- operators

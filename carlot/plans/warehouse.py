@@ -8,15 +8,19 @@ transaction and review facts built on those lakes. Query functions below take
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlot.functions.dates import date_range
 from carlot.operators import facts as fx
-from carlot.operators.ingest import replay_many
-from carlot.operators.ranking import latest_snapshot, top_k
+from carlot.operators.ingest import load_plans, replay_with_plan
+from carlot.operators.ranking import top_k
 from carlot.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from carlot.sources.tables import read_source
+from carlot.workspace import materialize, store
 
 SPAN_START = "2024-01-01"
 SPAN_END = "2024-06-30"
@@ -32,6 +36,7 @@ class Warehouse:
         self.catch_late = catch_late
         self._sources: dict[str, DataFrame] = {}
         self._lakes: dict[str, DataFrame] = {}
+        self._plans: dict[str, DataFrame] = {}
 
     def source(self, table: str) -> DataFrame:
         if table not in self._sources:
@@ -42,13 +47,20 @@ class Warehouse:
         """Plan the lakes of several tables together (one aggregation job for all)."""
         missing = [t for t in tables if t not in self._lakes]
         if missing:
-            self._lakes.update(replay_many({t: self.source(t) for t in missing}, self.runs,
-                                           catch_late=self.catch_late))
+            plans = materialize(load_plans({t: self.source(t) for t in missing}, self.runs, catch_late=self.catch_late))
+            for t in missing:
+                self._plans[t] = plans.where(F.col("table") == t)
+                self._lakes[t] = replay_with_plan(self.source(t), self._plans[t])
 
     def lake(self, table: str) -> DataFrame:
         self.prepare(table)
         return self._lakes[table]
 
+    def load_plan(self, table: str) -> DataFrame:
+        """Per commit day of a source table: the run that first sees it and the mark to beat."""
+        self.prepare(table)
+        return self._plans[table]
+
     def transaction_fact(self, scope: str = "cumulative") -> DataFrame:
         self.prepare("dealer_transactions", "customers", "car_models")
         return fx.transaction_fact(self.lake("dealer_transactions"), self.lake("customers"),
@@ -58,6 +70,36 @@ class Warehouse:
         self.prepare("reviews", "customers", "car_models")
         return fx.review_fact(self.lake("reviews"), self.lake("customers"), self.lake("car_models"), scope)
 
+    def loads(self, table: str) -> Iterator[DataFrame]:
+        """The rows of each load date, newest first, read from the source by that date's commit days alone."""
+        self.prepare(table)
+        plan = self._plans[table]
+        # One row per run date.
+        days = plan.groupBy("load_date").agg(F.min("commit_day").alias("first"), F.max("commit_day").alias("last")).collect()
+        for day in sorted(days, reverse=True):
+            start, end = (dt.datetime.combine(d, dt.time()) for d in (day["first"], day["last"] + dt.timedelta(days=1)))
+            committed = F.col("created_at").between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
+            yield replay_with_plan(self.source(table).where(committed), plan.where(F.col("load_date") == F.lit(day["load_date"])))
+
+    def latest_load(self, table: str) -> DataFrame:
+        """The lake rows of the newest load date that has any."""
+        return self._first_with_rows(self.loads(table), self.lake(table))
+
+    def latest_fact(self, table: str, spec: fx.FactSpec) -> DataFrame:
+        """The fact rows of the newest load date that has any, without building the fact of other dates."""
+        self.prepare(table, "customers", "car_models")
+        dimensions = self.lake("customers"), self.lake("car_models")
+        return self._first_with_rows((fx.build_fact(load, *dimensions, spec) for load in self.loads(table)),
+                                     fx.build_fact(self.lake(table), *dimensions, spec))
+
+    @staticmethod
+    def _first_with_rows(days: Iterator[DataFrame], whole: DataFrame) -> DataFrame:
+        for day in days:
+            day = store(day, "latest-load")
+            if not day.isEmpty():
+                return day
+        return whole.limit(0)
+
     def rejects(self, spec: fx.FactSpec, facts_table: str) -> DataFrame:
         self.prepare(facts_table, "customers", "car_models")
         return fx.fact_rejects(self.lake(facts_table), self.lake("customers"), self.lake("car_models"), spec)
@@ -133,7 +175,7 @@ def review_fact_preview(spark: SparkSession, source_root: str) -> DataFrame:
 
 def latest_load_preview(spark: SparkSession, source_root: str) -> DataFrame:
     """The ten smallest ids of the transactions lake's newest load date."""
-    newest = latest_snapshot(Warehouse(spark, source_root).lake("dealer_transactions"))
+    newest = Warehouse(spark, source_root).latest_load("dealer_transactions")
     return top_k(newest, [F.col("id").asc()], 10)
 
 

@@ -10,7 +10,7 @@ from carlot.functions.dates import parse_run_date, part_names
 from carlot.operators.ingest import read_lake_or_none
 
 
-def scan_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def scan_partitioned(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read a partitioned table from its root; folder names become integer date columns.
 
     ``month=02`` and ``month=2`` parse to the same integer. A missing folder
@@ -54,3 +54,14 @@ def replace_partition(df: DataFrame, path: str, partition: dict) -> None:
     """
     folder = "/".join(f"{name}={value}" for name, value in partition.items())
     df.drop(*partition).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
+def replace_dates(df: DataFrame, path: str, dates, column: str = "load_date") -> None:
+    """Make ``df`` the whole content of the partitions of ``dates``; those without rows end up empty.
+
+    Pass a stored table, since it is read twice. ``dates`` is bounded by the calendar.
+    """
+    write_partitions(df, path, [column])
+    filled = {r[column] for r in df.select(column).distinct().collect()}
+    for date in set(dates) - filled:
+        replace_partition(df.limit(0), path, {column: date})

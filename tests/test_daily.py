@@ -181,11 +181,15 @@ def test_second_load_on_a_date_obeys_the_mark(spark, tmp_path):
     assert sorted(r.id for r in spark.read.parquet(lake).collect()) == [1, 10, 12, 14]
 
 
-def test_command_line_daily_run(spark, tmp_path):
+def test_command_line_runs(spark, tmp_path, capsys):
     from carlot.__main__ import main
-    assert main(["daily", "--sources", data_dir("sf0.001"), "--warehouse", str(tmp_path),
-                 "--run-date", "2024-01-01"]) == 0
-    assert daily.read_lake(spark, daily.Layout(str(tmp_path)), "customers").count() > 0
+    sources, warehouse = ["--sources", data_dir("sf0.001")], ["--warehouse", str(tmp_path), "--run-date", "2024-01-01"]
+    assert main(["daily", *sources, *warehouse]) == 0
+    layout = daily.Layout(str(tmp_path))
+    assert daily.read_lake(spark, layout, "customers").count() > 0
+    assert main(["facts", *warehouse]) == main(["repair", *sources, *warehouse]) == main(["pages", *warehouse]) == 0
+    assert '"gained": {}' in capsys.readouterr().out
+    assert spark.read.parquet(layout.pages).where("section = 'count'").first()["value"] == daily.read_fact(spark, layout, "transaction_fact").count()
 
 
 def test_sparse_runs_after_stops_equal_replay(spark, sources, tmp_path):

@@ -29,6 +29,15 @@ def test_stored_snapshot_prunes_partitions(spark, tmp_path):
     assert {(r.transaction_year, r.transaction_month, r.transaction_day) for r in snap.collect()} <= {(2024, 6, 30)}
 
 
+def test_latest_day_reads_only_its_own_commits(spark):
+    wh = Warehouse(spark, data_dir("sf0.001"))
+    text = plan_of(next(wh.loads("dealer_transactions")))
+    assert "GreaterThanOrEqual(created_at,2024-06-30T00:00" in text
+    # The report's snapshot is that day's stored rows: no join or search for the date is left.
+    snapshot = plan_of(sales.latest_transaction_snapshot(spark, data_dir("sf0.001")))
+    assert "Join" not in snapshot and "Subquery" not in snapshot and "Exchange" not in snapshot
+
+
 def test_top_k_does_not_sort_everything(spark):
     tx = Warehouse(spark, data_dir("sf0.001")).transaction_fact()
     top = sales.top_by_revenue(sales.revenue_by_model(tx))
