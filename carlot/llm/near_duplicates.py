@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from carlot.llm.contamination import text_key
 from carlot.llm.joins import broadcast_within
-from carlot.llm.words import hash_windows, hash_words, mix, pieces, split_words, sum_by
+from carlot.llm.words import SMALL_PIECE_BYTES, hash_windows, hash_words, mix, pieces, split_words, sum_by
 from carlot.operators.components import min_label_components
 from carlot.workspace import materialize
 
@@ -94,7 +94,7 @@ def describe_sets(documents: DataFrame, similar_percent: int) -> DataFrame:
     rows = band_rows(similar_percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, size=SMALL_PIECE_BYTES):
             offsets, shingles = shingle_sets(piece["text"])
             sizes = np.diff(offsets)
             nodes = mix(sum_by(mix(shingles), offsets) + sizes.astype(np.uint64)).view(np.int64)
@@ -125,7 +125,7 @@ def confirm_links(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, simi
     """The pairs ``a, b`` of nodes whose full shingle sets are similar enough."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, lambda batch: batch["text_a"]):
+        for piece in pieces(batches, lambda batch: batch["text_a"], SMALL_PIECE_BYTES):
             n = piece.num_rows
             sets = [shingle_sets(piece[name]) for name in ("text_a", "text_b")]
             owners = np.concatenate([np.repeat(np.arange(n), np.diff(offsets)) for offsets, _ in sets])
@@ -186,7 +186,7 @@ def link_groups(members: DataFrame, groups: DataFrame, nodes: DataFrame, documen
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(linked), node[k])), pa.array(node[linked])], ["a", "b"])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, size=SMALL_PIECE_BYTES):
             offsets, shingles = shingle_sets(piece["text"])
             lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(shingles.view(np.int64)))
             yield pa.RecordBatch.from_arrays([piece["node"], lists], ["node", "shingles"])

@@ -6,9 +6,9 @@ anchors, and neighbouring windows mostly share one. Runs of windows whose
 anchor occurs only once are dropped. The distinct remaining runs go to shards
 by anchor; each shard builds a compressed full-text index of its runs and
 streams them through it to find the windows that occur twice. Runs of an
-anchor with very many contexts are sharded window by window instead. Equal
-windows are counted before that, and two copies of each are enough for the
-index, so no passage, however common, fills a shard.
+anchor with very many contexts are taken window by window instead: hashes of
+the windows are counted, and of those found more than once the index gets the
+words of two copies, so no passage, however common, fills a shard.
 
 All occurrences are removed, the first one included, judged on the input.
 Null and empty texts have no words.
@@ -29,13 +29,13 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from carlot.llm.contamination import text_key
 from carlot.llm.fm_index import FmIndex, repeated_windows
 from carlot.llm.joins import broadcast_within
-from carlot.llm.words import covered, hash_windows, hash_words, mix, pieces, split_words, sum_by, window_starts
-from carlot.workspace import materialize
+from carlot.llm.words import SMALL_PIECE_BYTES, covered, hash_windows, hash_words, mix, pieces, split_words, sum_by, window_starts
+from carlot.workspace import store
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 10
 MASK_BITS = WINDOW_WORDS - ANCHOR_WORDS + 1
-SHARD_RUNS = 15000
+SHARD_RUNS = 10_000
 # Eight bytes each.
 MAX_BROADCAST_SPOTS = 4_000_000
 KEY = "text_key struct<a: bigint, b: bigint>"
@@ -55,7 +55,7 @@ def anchored_runs(documents: DataFrame) -> DataFrame:
     """``text_key, anchor, run, start, windows``: each text's windows, in runs with one anchor; ``run`` hashes the content."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, size=SMALL_PIECE_BYTES):
             offsets, words = split_words(piece["text"])
             starts = window_starts(offsets, WINDOW_WORDS)
             if not len(starts):
@@ -80,36 +80,58 @@ def anchored_runs(documents: DataFrame) -> DataFrame:
         find, f"{KEY}, anchor long, run long, start long, windows long")
 
 
-def _run_texts(texts: DataFrame) -> DataFrame:
-    """The words of each wanted run; runs of crowded anchors come as single windows with a shard key each."""
+def _cut_runs(texts: DataFrame) -> DataFrame:
+    """``shard, run, n, shift, words`` of the ``runs`` wanted from each text.
+
+    A run of a crowded anchor comes as one row a window, without words, whose
+    shard is the window's hash and whose shift is its place in the run.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                words = split_words(pa.array([row["text"]]))[1].to_pylist()
-                for x in row["runs"]:
-                    if x["crowded"]:
-                        for k in range(x["windows"]):
-                            window = words[x["start"] + k:x["start"] + k + WINDOW_WORDS]
-                            key = hash_windows(hash_words(pa.array(window)), WINDOW_WORDS).view(np.int64)[0]
-                            rows.append((int(key), x["run"], x["n"], k, " ".join(window)))
-                    else:
-                        part = words[x["start"]:x["start"] + x["windows"] + WINDOW_WORDS - 1]
-                        rows.append((x["anchor"], x["run"], x["n"], 0, " ".join(part)))
-            columns = zip(*rows) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.string()])],
-                                             ["shard", "run", "n", "shift", "words"])
+        for piece in pieces(batches, size=SMALL_PIECE_BYTES):
+            offsets, words = split_words(piece["text"])
+            lists = piece["runs"]
+            shard, run, n, start, windows, crowded = (x.to_numpy(zero_copy_only=False) for x in lists.flatten().flatten())
+            start = start + offsets[pc.list_parent_indices(lists).to_numpy()]
+
+            whole = np.flatnonzero(~crowded)
+            at, edges = _positions(start[whole], windows[whole] + WINDOW_WORDS - 1)
+            parts = pc.binary_join(pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), words.take(pa.array(at))), " ")
+            yield _run_rows(shard[whole], run[whole], n[whole], np.zeros(len(whole), np.int64), parts)
+
+            single = np.flatnonzero(crowded)
+            if len(single):
+                at, edges = _positions(start[single], windows[single])
+                owner = np.repeat(single, windows[single])
+                hashes = hash_windows(hash_words(words), WINDOW_WORDS)[at].view(np.int64)
+                yield _run_rows(hashes, run[owner], n[owner], at - start[owner], pa.nulls(len(at), pa.string()))
 
     return texts.mapInArrow(cut, "shard long, run long, n long, shift long, words string")
 
 
-def _two_copies(windows: DataFrame) -> DataFrame:
-    """Each distinct window once, or twice if it has more than one place; its shard key takes the place of the run."""
-    counted = windows.groupBy("shard", "words").agg(F.sum("n").alias("places"))
-    one = F.lit(1).cast("long")
-    copies = F.explode(F.array_repeat(one, F.least("places", F.lit(2)).cast("int")))
-    return counted.select("shard", F.col("shard").alias("run"), copies.alias("n"), (one - 1).alias("shift"), "words")
+def _positions(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of the stretches given by start and size, and the offsets where each stretch begins among them."""
+    edges = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    return np.repeat(starts - edges[:-1], sizes) + np.arange(edges[-1]), edges
+
+
+def _run_rows(shard, run, n, shift, words) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in (shard, run, n, shift)), words], ["shard", "run", "n", "shift", "words"])
+
+
+def _two_copies(windows: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Where to find two copies of each window that has more than one place, or one copy that stands for several.
+
+    The window's hash takes the place of the run.
+    """
+    place = F.struct("run", "shift")
+    counted = (windows.groupBy("shard").agg(F.sum("n").alias("places"), F.min(place).alias("first"), F.max(place).alias("last"))
+               .where("places > 1"))
+    copies = F.array_distinct(F.array("first", "last"))
+    rows = counted.select("shard", F.when(F.size(copies) > 1, 1).otherwise(F.col("places")).cast("long").alias("n"), F.explode(copies).alias("copy"))
+    return (rows.select("shard", "n", "copy.*").join(distinct.select("run", "text_key", "start"), "run")
+            .select("text_key", "shard", F.col("shard").alias("run"), "n", (F.col("start") + F.col("shift")).alias("start"),
+                    F.lit(1).cast("long").alias("windows"), F.lit(False).alias("crowded")))
 
 
 def _search_shards(runs: DataFrame) -> DataFrame:
@@ -141,35 +163,34 @@ def _search_shards(runs: DataFrame) -> DataFrame:
 def find_repeated(documents: DataFrame) -> DataFrame:
     """``text_key, spots``: for each text with repeated windows, a number per run: its start, then one bit a window."""
     runs = anchored_runs(documents)
-    common = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    runs = materialize(runs.join(common, "anchor"))
-    distinct = runs.groupBy("anchor", "run").agg(
-        F.count("*").alias("n"), F.min(F.struct("text_key", "start", "windows")).alias("at"))
-    distinct = materialize(distinct.select("anchor", "run", "n", "at.*"))
-    crowded = materialize(distinct.groupBy("anchor").agg(F.count("*").alias("contexts")).where(F.col("contexts") > SHARD_RUNS // 4))
-    flagged = distinct.join(crowded, "anchor", "left").withColumn("crowded", F.col("contexts").isNotNull())
-    # If few texts are wanted, the others are dropped before the shuffle that brings copies together.
+    common = store(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
+    # Both sides of the join are plain tables, so adaptive execution can split an anchor that very many texts share.
+    runs = store(runs.join(broadcast_within(common), "anchor"), "runs")
+    distinct = store(runs.groupBy("anchor", "run").agg(
+        F.count("*").alias("n"), F.min(F.struct("text_key", "start", "windows")).alias("at")).select("anchor", "run", "n", "at.*"), "distinct-runs")
+    # At most a few rows for each shard.
+    crowded = distinct.groupBy("anchor").agg(F.count("*").alias("contexts")).where(F.col("contexts") > SHARD_RUNS // 4)
+    wanted = distinct.join(F.broadcast(crowded), "anchor", "left").select(
+        "text_key", F.col("anchor").alias("shard"), "run", "n", "start", "windows", F.col("contexts").isNotNull().alias("crowded"))
     texts = documents.select(text_key(F.col("text")).alias("text_key"), "text")
-    keys = materialize(distinct.select("text_key").distinct())
-    texts = texts.join(broadcast_within(keys), "text_key", "left_semi").dropDuplicates(["text_key"])
-
-    def run_texts(chosen: DataFrame) -> DataFrame:
-        wanted = chosen.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "run", "n", "start", "windows", "crowded")).alias("runs"))
-        return _run_texts(texts.join(wanted, "text_key").select("text", "runs"))
-
-    rows = flagged.agg(F.sum(F.when(F.col("crowded"), F.col("windows")).otherwise(1))).first()[0] or 0
-    shards = max(1, math.ceil(rows / SHARD_RUNS))
-    if crowded.isEmpty():
-        found = _search_shards(run_texts(flagged).repartition(shards, "shard"))
-    else:
-        windows = run_texts(flagged.where("crowded"))
-        wanted = run_texts(flagged.where("NOT crowded")).union(_two_copies(windows))
-        found = materialize(_search_shards(wanted.repartition(shards, "shard")))
-        repeated = materialize(found.select(F.col("run").alias("shard")).distinct())
-        # What the index says of a window holds in every run that has it.
-        spread = windows.select("shard", "run", "shift").join(broadcast_within(repeated), "shard")
-        found = found.union(spread.select("run", F.expr("shiftleft(1L, CAST(shift AS INT))")))
-    found = found.groupBy("run").agg(F.bit_or("repeated").alias("repeated"))
+
+    def run_rows(chosen: DataFrame) -> DataFrame:
+        # If few texts are wanted, the others are dropped before the shuffle that brings copies together.
+        keys = store(chosen.select("text_key").distinct(), "wanted-texts")
+        once = texts.join(broadcast_within(keys), "text_key", "left_semi").dropDuplicates(["text_key"])
+        lists = chosen.groupBy("text_key").agg(F.collect_list(F.struct("shard", "run", "n", "start", "windows", "crowded")).alias("runs"))
+        return store(_cut_runs(once.join(lists, "text_key").select("text", "runs")), "run-words")
+
+    rows = run_rows(wanted)
+    windows = rows.where("words IS NULL")
+    indexed = rows.where("words IS NOT NULL").unionByName(run_rows(store(_two_copies(windows, distinct), "window-copies")))
+    shards = max(1, math.ceil(indexed.count() / SHARD_RUNS))
+    found = store(_search_shards(indexed.repartition(shards, "shard")), "repeated-runs")
+    # What the index says of a window holds in every run that has it.
+    repeated = store(found.select(F.col("run").alias("shard")).distinct(), "repeated-windows")
+    spread = windows.select("shard", "run", "shift").join(broadcast_within(repeated), "shard")
+    found = (found.union(spread.select("run", F.expr("shiftleft(1L, CAST(shift AS INT))")))
+             .groupBy("run").agg(F.bit_or("repeated").alias("repeated")))
     return (runs.select("text_key", "run", "start").join(found, "run").groupBy("text_key")
             .agg(F.collect_set(F.shiftleft("start", MASK_BITS).bitwiseOR(F.col("repeated"))).alias("spots")))
 
@@ -177,12 +198,12 @@ def find_repeated(documents: DataFrame) -> DataFrame:
 def cut_repeated(documents: DataFrame) -> DataFrame:
     """``document`` (the whole row), ``n_words``, ``n_removed`` and ``kept_words``, the words left joined by one space."""
     packed = documents.select(F.struct(*documents.columns).alias("document"), text_key(documents["text"]).alias("text_key"))
-    found = materialize(find_repeated(documents))
+    found = store(find_repeated(documents), "repeated-spots")
     joined = packed.join(broadcast_within(found, F.size("spots"), MAX_BROADCAST_SPOTS), "text_key", "left").select("document", "spots")
     text_of = lambda batch: pc.struct_field(batch["document"], "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, text_of):
+        for piece in pieces(batches, text_of, SMALL_PIECE_BYTES):
             offsets, words = split_words(text_of(piece))
             spots = piece["spots"]
             flat = spots.flatten().to_numpy(zero_copy_only=False).astype(np.int64)

@@ -14,17 +14,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 4 << 20
+# For work that holds many times the size of the text.
+SMALL_PIECE_BYTES = 1 << 20
 
 
-def pieces(batches: Iterator[pa.RecordBatch], text: Callable = lambda batch: batch["text"]) -> Iterator[pa.RecordBatch]:
-    """The batches' rows in order, cut so that a piece holds about ``PIECE_BYTES`` of text."""
+def pieces(batches: Iterator[pa.RecordBatch], text: Callable = lambda batch: batch["text"], size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches' rows in order, cut so that a piece holds about ``size`` bytes of text."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(text(batch)), 0).to_numpy(zero_copy_only=False),
                          dtype=np.int64)
         start = 0
         while start < batch.num_rows:
             done = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, done + PIECE_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, done + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
 
