@@ -26,7 +26,7 @@ from carlot.llm.words import pieces
 
 UNKNOWN = "und"
 SAMPLE_TEXTS = 600
-SAMPLE_CHARS = 500
+SAMPLE_CHARS = 180
 DICTIONARY_BYTES = 112 << 10
 PIECE_BYTES = 2048
 LEVEL = 6
@@ -42,8 +42,8 @@ def train_dictionaries(documents: DataFrame, texts_per_language: int = SAMPLE_TE
     """A raw-content dictionary for each language in ``lang``.
 
     Each language gives about ``texts_per_language`` distinct texts, chosen by
-    a hash of the text, with ``SAMPLE_CHARS`` characters of each; languages are
-    few, so the sample is bounded.
+    a hash of the text, with ``SAMPLE_CHARS`` characters of each from a hashed
+    position anywhere in it; languages are few, so the sample is bounded.
     """
     known = documents.where("lang IS NOT NULL AND text IS NOT NULL")
     counts = {x["lang"]: x["count"] for x in known.groupBy("lang").count().collect()}
@@ -52,7 +52,8 @@ def train_dictionaries(documents: DataFrame, texts_per_language: int = SAMPLE_TE
     rates = documents.sparkSession.createDataFrame(
         [(lang, 2.0 * texts_per_language / n) for lang, n in counts.items()], "lang string, rate double")
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = (known.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), draw.alias("draw"))
+    start = 1 + F.pmod(F.xxhash64("text", F.lit("start")), F.greatest(F.length("text") - SAMPLE_CHARS + 1, F.lit(1))).cast("int")
+    sample = (known.select("lang", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"), draw.alias("draw"))
               .join(F.broadcast(rates), "lang").where("draw < rate").select("lang", "text", "draw").distinct()
               .toPandas().sort_values(["lang", "draw", "text"]))
     found = {}

@@ -14,6 +14,7 @@ both kinds the labeller calls every line content, so only the base rules act.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -172,7 +173,7 @@ def fit_field(features: np.ndarray, states: np.ndarray, mask: np.ndarray, chaine
 
 
 def train_line_field(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LineField | None:
-    """Fit the field on at most ``limit`` documents with a quality label, ``TRAINING_LINES`` lines of each.
+    """Fit the field on at most ``limit`` documents with a quality label, up to ``TRAINING_LINES`` neighbouring lines of each.
 
     A document's label first stands for all its lines, taken one by one. In
     poor documents, lines that look like content are then relabelled (unless
@@ -183,8 +184,11 @@ def train_line_field(documents: DataFrame, labels: DataFrame, limit: int = TRAIN
     def collect_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             stats = line_stats(piece["text"])
-            rows = [stats.features[a:min(b, a + TRAINING_LINES)].astype(np.float32).tobytes()
-                    for a, b in zip(stats.line_offsets[:-1], stats.line_offsets[1:])]
+            rows = []
+            for text, a, b in zip(piece["text"], stats.line_offsets[:-1], stats.line_offsets[1:]):
+                # Neighbouring lines from a hashed position, so that every part of long texts is learned.
+                a += zlib.crc32(text.as_buffer() or b"") % max(b - a - TRAINING_LINES + 1, 1)
+                rows.append(stats.features[a:min(b, a + TRAINING_LINES)].astype(np.float32).tobytes())
             yield pa.RecordBatch.from_arrays([piece["label"], pa.array(rows, pa.binary())], ["label", "features"])
 
     sample = labelled_documents(documents, labels, "quality", limit)

@@ -36,8 +36,6 @@ WINDOW_WORDS = 35
 ANCHOR_WORDS = 10
 MASK_BITS = WINDOW_WORDS - ANCHOR_WORDS + 1
 SHARD_RUNS = 10_000
-# Eight bytes each.
-MAX_BROADCAST_SPOTS = 4_000_000
 KEY = "text_key struct<a: bigint, b: bigint>"
 
 
@@ -199,7 +197,8 @@ def cut_repeated(documents: DataFrame) -> DataFrame:
     """``document`` (the whole row), ``n_words``, ``n_removed`` and ``kept_words``, the words left joined by one space."""
     packed = documents.select(F.struct(*documents.columns).alias("document"), text_key(documents["text"]).alias("text_key"))
     found = store(find_repeated(documents), "repeated-spots")
-    joined = packed.join(broadcast_within(found, F.size("spots"), MAX_BROADCAST_SPOTS), "text_key", "left").select("document", "spots")
+    # The spots grow with the corpus, so Spark chooses by their stored size whether they or the texts move.
+    joined = packed.join(found, "text_key", "left").select("document", "spots")
     text_of = lambda batch: pc.struct_field(batch["document"], "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
