@@ -127,3 +127,19 @@ def fact_rejects(facts_lake, customers_lake, models_lake, spec: FactSpec,
     classified = classify_facts(facts_lake, customers_lake, models_lake, spec, scope)
     return classified.where(F.col("reject_reason").isNotNull()).select(
         spec.key_alias, "load_date", F.col("reject_reason").alias("reason"))
+
+
+def same_day_rejects(facts_lake, customers_lake, models_lake, spec: FactSpec) -> DataFrame:
+    """Loaded rows that the same-day fact drops, with the first reason and the reason under cumulative scope.
+
+    Beside null and unknown keys, the same-day fact drops customers and models
+    that an earlier date had loaded. ``cumulative_reason`` is null where the
+    cumulative fact keeps the row.
+    """
+    joined = _joined(facts_lake, customers_lake, models_lake, "cumulative", "left")
+    reason = (F.when(F.col("customer_id").isNull(), "null_customer").when(F.col("customer_id_key").isNull(), "unknown_customer")
+              .when(F.col("customer_id_date") < F.col("load_date"), "returning_customer")
+              .when(F.col("model_id").isNull(), "null_model").when(F.col("model_id_key").isNull(), "unknown_model")
+              .when(F.col("model_id_date") < F.col("load_date"), "older_model"))
+    return joined.select(F.col("id").alias(spec.key_alias), "load_date", reason.alias("reason"),
+                         _reason().alias("cumulative_reason")).where("reason IS NOT NULL")

@@ -13,9 +13,9 @@ from carlot.functions.dates import date_range, parts_to_date, split_date, stamp_
 from carlot.operators import facts as fx
 from carlot.operators.ingest import incremental_ingest, visible_rows, write_lake
 from carlot.plans.daily import FACTS, Layout, backfill, build_facts_for_date, read_fact, read_lake, read_rejects
-from carlot.plans.warehouse import SPAN_END, SPAN_START, fact_sql, lake_sql
+from carlot.plans.warehouse import SPAN_END, SPAN_START, Warehouse, fact_sql, lake_sql, rejects_sql
 from carlot.schemas import LAKE_PARTITION_COLUMNS, SOURCE_SCHEMAS, SOURCE_TABLES
-from carlot.sources.lake import replace_dates, write_partitions
+from carlot.sources.lake import replace_dates, scan_partitioned, write_partitions
 from carlot.sources.tables import read_source
 from carlot.workspace import new_work_dir, store
 
@@ -125,8 +125,29 @@ def incremental_ingest_round_trip(spark: SparkSession, source_root: str) -> Data
     return lakes
 
 
+def review_fact_same_day_rejects(spark: SparkSession, source_root: str) -> DataFrame:
+    """The loaded reviews that the same-day fact drops, stored by load date, with both scopes' reasons."""
+    wh = Warehouse(spark, source_root)
+    wh.prepare("reviews", *DIMENSIONS)
+    path = Layout(new_work_dir(spark, "warehouse")).rejects("review_fact_same_day")
+    rejects = fx.same_day_rejects(wh.lake("reviews"), *map(wh.lake, DIMENSIONS), fx.REVIEW_FACT)
+    write_partitions(rejects, path, ["load_date"])
+    return scan_partitioned(spark, path, rejects.schema).select(*rejects.columns)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+REVIEW_FACT_SAME_DAY_REJECTS_SQL = f"""
+SELECT r.id AS review_id, r.load_date,
+       CASE WHEN r.customer_id IS NULL THEN 'null_customer' WHEN c.id IS NULL THEN 'unknown_customer'
+            WHEN c.load_date < r.load_date THEN 'returning_customer' WHEN r.model_id IS NULL THEN 'null_model'
+            WHEN m.id IS NULL THEN 'unknown_model' ELSE 'older_model' END AS reason, x.reason AS cumulative_reason
+FROM {lake_sql('reviews')} r LEFT JOIN {lake_sql('customers')} c ON r.customer_id = c.id AND c.load_date <= r.load_date
+LEFT JOIN {lake_sql('car_models')} m ON r.model_id = m.id AND m.load_date <= r.load_date
+LEFT JOIN ({rejects_sql('reviews')}) x ON x.review_id = r.id
+WHERE r.id NOT IN (SELECT review_id FROM ({fact_sql('reviews', 'same_day')}))"""
+
+
 def _repaired_lake_sql(table: str) -> str:
     cols = ", ".join(f.name for f in SOURCE_SCHEMAS[table].fields)
     lake = lake_sql(table)

@@ -15,6 +15,7 @@ CASES = [
     (upkeep.transaction_fact_rebuild_one_day, upkeep.TRANSACTION_FACT_REBUILD_ONE_DAY_SQL),
     (upkeep.warehouse_late_row_repair, upkeep.WAREHOUSE_LATE_ROW_REPAIR_SQL),
     (upkeep.incremental_ingest_round_trip, upkeep.INCREMENTAL_INGEST_ROUND_TRIP_SQL),
+    (upkeep.review_fact_same_day_rejects, upkeep.REVIEW_FACT_SAME_DAY_REJECTS_SQL),
     (archive.report_page_archive, archive.REPORT_PAGE_ARCHIVE_SQL),
     (reconciliation.source_to_fact_reconciliation, reconciliation.SOURCE_TO_FACT_RECONCILIATION_SQL),
     (customers.customer_single_view, customers.CUSTOMER_SINGLE_VIEW_SQL),
