@@ -5,8 +5,9 @@ indexed by the rarest terms of the windows only: one posting per occurrence,
 with its position. Lists of a window's rarest terms are intersected after
 subtracting each term's offset in the window, which leaves the places where
 the whole window may start; those are compared word for word with the text.
-The same postings answer proximity questions, where the terms may stand
-further apart than in the item.
+The same postings answer proximity questions: where the two rarest known terms
+of a window stand near each other, the text is checked for most of the window's
+words within a short run, in any order and with others between them.
 
 Everything is DataFrame expressions. Equal texts share their postings, so
 copies are searched once. Words are runs of ASCII letters, digits and
@@ -27,7 +28,9 @@ WINDOW_WORDS = 10
 RAREST_TERMS = 3
 # A further term must not be much more frequent than the rarest, or its list costs more than it rules out.
 MAX_TERM_RATIO = 4
+# A run of so many words that holds this share of a window's different words is a proximity match.
 NEAR_WORDS = 20
+NEAR_SHARE = 0.8
 # All ASCII but letters and digits, one by one: the regex engine looks single characters up in one table.
 SEPARATORS = "[" + "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum()) + "]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -53,7 +56,11 @@ def text_key(text: Column) -> Column:
 
 @dataclass
 class PhraseIndex:
-    """Distinct benchmark windows, their rarest terms, and the corpus postings of those terms."""
+    """Distinct benchmark windows, their rarest terms, and the corpus postings of those terms.
+
+    A term of a window has its ``offset``; ``n_terms`` of them are
+    ``in_phrase``, and ``near`` is 1 and 2 for the two that proximity asks for, else 0.
+    """
 
     windows: DataFrame
     terms: DataFrame
@@ -79,15 +86,18 @@ def build_index(documents: DataFrame, benchmark: DataFrame) -> PhraseIndex:
     counts = (corpus.select(F.explode("words").alias("term")).withColumn("term", lower_ascii(F.col("term")))
               .join(broadcast_within(vocabulary), "term")
               .groupBy("term").agg(F.count("*").alias("n")))
-    # Of each window, the terms with the fewest occurrences; a term that never occurs rules its window out.
+    # Of each window, the terms with the fewest occurrences. One that never occurs rules the phrase out, while proximity passes over it.
+    by_n, none = F.col("by_n"), F.array().cast("array<struct<n: bigint, term: string, offset: int>>")
+    known = F.filter(by_n, lambda x: x["n"] > 0)
+    phrase = F.when(by_n[0]["n"] > 0, F.filter(F.slice(by_n, 1, RAREST_TERMS), lambda x: x["n"] <= MAX_TERM_RATIO * by_n[0]["n"])).otherwise(none)
+    pair = F.when(F.size(known) >= F.greatest(F.lit(2), NEAR_SHARE * F.size(by_n)), F.slice(known, 1, 2)).otherwise(none)
     ranked = (places.groupBy("window_id", "term").agg(F.min("offset").alias("offset"))
               .join(counts, "term", "left").groupBy("window_id")
-              .agg(F.slice(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "offset"))),
-                           1, RAREST_TERMS).alias("rarest"))
-              .where("rarest[0].n > 0")
-              .withColumn("rarest", F.filter("rarest", lambda x: x["n"] <= MAX_TERM_RATIO * F.col("rarest")[0]["n"])))
-    terms = materialize(ranked.select("window_id", F.size("rarest").alias("n_terms"), F.posexplode("rarest").alias("rank", "x"))
-                        .select("window_id", "n_terms", "rank", "x.term", "x.offset"))
+              .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "offset"))).alias("by_n"))
+              .select("window_id", phrase.alias("phrase"), pair.alias("pair")))
+    terms = materialize(ranked.select("window_id", "phrase", "pair", F.explode(F.array_union("phrase", "pair")).alias("x"))
+                        .select("window_id", F.size("phrase").alias("n_terms"), "x.term", "x.offset",
+                                F.array_contains("phrase", F.col("x")).alias("in_phrase"), F.array_position("pair", F.col("x")).alias("near")))
     postings = materialize(corpus.select("text_key", F.posexplode("words").alias("position", "term"))
                            .withColumn("term", lower_ascii(F.col("term")))
                            .join(broadcast_within(terms.select("term").distinct()), "term")
@@ -97,40 +107,57 @@ def build_index(documents: DataFrame, benchmark: DataFrame) -> PhraseIndex:
 
 def phrase_candidates(index: PhraseIndex) -> DataFrame:
     """``text_key, window_id, start``: where all rarest terms of a window stand at their offsets."""
-    return (index.postings.join(index.terms, "term")
+    return (index.postings.join(index.terms.where("in_phrase"), "term")
             .groupBy("text_key", "window_id", (F.col("position") - F.col("offset")).alias("start"))
             .agg(F.count("*").alias("met"), F.first("n_terms").alias("n_terms"))
             .where("met = n_terms AND start >= 0").select("text_key", "window_id", "start"))
 
 
-def proximity_matches(index: PhraseIndex, within: int = NEAR_WORDS) -> DataFrame:
-    """``text_key, item_id``: texts in which all rarest terms of one of the item's windows stand close together.
+def proximity_candidates(index: PhraseIndex) -> DataFrame:
+    """``text_key, window_id, start, rare``: stretches of twice ``NEAR_WORDS`` words with both rare terms of a window.
+
+    The stretches overlap by half, so any run of ``NEAR_WORDS`` words lies in one.
+    """
+    half = F.floor(F.col("position") / NEAR_WORDS)
+    term = lambda k: F.max(F.when(F.col("near") == k, F.col("term")))
+    return (index.postings.join(index.terms.where("near > 0"), "term")
+            .select("text_key", "window_id", "near", "term", F.explode(F.array(half - 1, half)).alias("half")).where("half >= 0")
+            .groupBy("text_key", "window_id", "half").agg(F.array(term(1), term(2)).alias("rare"))
+            .where("rare[0] IS NOT NULL AND rare[1] IS NOT NULL")
+            .select("text_key", "window_id", (F.col("half") * NEAR_WORDS).cast("int").alias("start"), "rare"))
+
+
+def _stands_near(words: Column, candidate: Column) -> Column:
+    """Whether a run of ``NEAR_WORDS`` words in the candidate's stretch holds both rare terms and enough of the window's words."""
+    stretch = F.transform(F.slice(words, candidate["start"] + 1, 2 * NEAR_WORDS), lower_ascii)
+    enough = lambda run: F.size(F.array_intersect(run, candidate["phrase"])) >= NEAR_SHARE * F.size(F.array_distinct(candidate["phrase"]))
+    return enough(stretch) & F.exists(F.sequence(F.lit(1), F.lit(NEAR_WORDS + 1)), lambda k: (
+        (F.size(F.array_intersect(F.slice(stretch, k, NEAR_WORDS), candidate["rare"])) == 2) & enough(F.slice(stretch, k, NEAR_WORDS))))
+
+
+def mark_contamination(documents: DataFrame, index: PhraseIndex, proximity: bool = True) -> DataFrame:
+    """``document`` (the whole row), ``n_words``, ``n_hit`` (words inside a benchmark window), the ``items`` found and ``near_items``.
 
-    Close means that every term is less than ``within`` words from the rarest one.
+    ``near_items`` are the items found and those with a window of which most words stand near each other;
+    without ``proximity`` only the former are searched.
     """
-    found = index.postings.join(index.terms, "term").select("text_key", "window_id", "rank", "n_terms", "position")
-    near = found.select("text_key", "window_id", "rank", F.col("position").alias("other"),
-                        F.explode(F.array(*(F.floor(F.col("position") / within) + k for k in (-1, 0, 1)))).alias("block"))
-    rarest = found.where("rank = 0").withColumn("block", F.floor(F.col("position") / within))
-    return (rarest.drop("rank").join(near, ["text_key", "window_id", "block"]).where(F.abs(F.col("position") - F.col("other")) < within)
-            .groupBy("text_key", "window_id", "position").agg(F.count_distinct("rank").alias("met"), F.first("n_terms").alias("n_terms"))
-            .where("met = n_terms").join(index.windows, "window_id")
-            .select("text_key", F.explode("items").alias("item_id")).distinct())
-
-
-def mark_contamination(documents: DataFrame, index: PhraseIndex) -> DataFrame:
-    """``document`` (the whole row), ``n_words``, ``n_hit`` (words inside a benchmark window) and the ``items`` found."""
-    candidates = materialize(phrase_candidates(index).join(index.windows, "window_id").groupBy("text_key")
-                             .agg(F.collect_list(F.struct("start", "phrase", "items")).alias("candidates")))
+    places = phrase_candidates(index).withColumn("rare", F.lit(None).cast("array<string>"))
+    if proximity:
+        places = places.unionByName(proximity_candidates(index))
+    candidates = materialize(places.join(index.windows, "window_id").groupBy("text_key")
+                             .agg(F.collect_list(F.struct("start", "phrase", "items", "rare")).alias("candidates")))
     words = F.col("words")
-    exact = F.filter(F.coalesce("candidates", F.array().cast(candidates.schema["candidates"].dataType)),
-                     lambda c: F.transform(F.slice(words, c["start"] + 1, F.size(c["phrase"])), lower_ascii) == c["phrase"])
+    found = F.coalesce("candidates", F.array().cast(candidates.schema["candidates"].dataType))
+    exact = F.filter(found, lambda c: c["rare"].isNull() & (
+        F.transform(F.slice(words, c["start"] + 1, F.size(c["phrase"])), lower_ascii) == c["phrase"]))
+    near = F.filter(found, lambda c: c["rare"].isNotNull() & _stands_near(words, c))
     hit = F.array_distinct(F.flatten(F.transform("matches", lambda c: F.sequence(
         c["start"], c["start"] + F.size(c["phrase"]) - 1))))
+    items = lambda matches: F.array_sort(F.array_distinct(F.flatten(F.transform(matches, lambda c: c["items"]))))
     packed = documents.select(F.struct(*documents.columns).alias("document"), text_key(documents["text"]).alias("text_key"))
     small = broadcast_within(candidates, F.size("candidates") * WINDOW_WORDS)
     return (packed.join(small, "text_key", "left")
             .select("document", words_of(F.col("document.text")).alias("words"), "candidates")
-            .select("document", F.size("words").cast("long").alias("n_words"), exact.alias("matches"))
-            .select("document", "n_words", F.size(hit).cast("long").alias("n_hit"),
-                    F.array_sort(F.array_distinct(F.flatten(F.transform("matches", lambda c: c["items"])))).alias("items")))
+            .select("document", F.size("words").cast("long").alias("n_words"), exact.alias("matches"), near.alias("near"))
+            .select("document", "n_words", F.size(hit).cast("long").alias("n_hit"), items("matches").alias("items"),
+                    items(F.concat("matches", "near")).alias("near_items")))

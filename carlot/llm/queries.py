@@ -46,12 +46,13 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
-    """Benchmark windows of ten words found in every document."""
+    """Benchmark windows of ten words found in every document, word for word or with most words near each other."""
     documents = read_table(spark, root, "documents")
     index = contamination.build_index(documents, read_table(spark, root, "benchmark"))
     return contamination.mark_contamination(documents.select("doc_id", "text"), index).select(
         "document.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -50,7 +50,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without a benchmark passage."""
     index = contamination.build_index(docs, read_table(spark, root, "benchmark"))
-    return contamination.mark_contamination(docs, index).where("n_hit = 0").select("document.*")
+    return contamination.mark_contamination(docs, index, proximity=False).where("n_hit = 0").select("document.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -189,7 +189,8 @@ def test_stage_keeps_every_document_without_words(spark):
 
 def test_contamination_matches_plain_python(spark, documents):
     texts = made_up_texts()
-    items = [(1, " ".join(texts[12].split()[100:130])), (2, "Two words"), (3, None), (4, ""), (5, "not in any text here")]
+    items = [(1, " ".join(texts[12].split()[100:130])), (2, "Two words"), (3, None), (4, ""), (5, "not in any text here"),
+             (6, " ".join(reversed(texts[12].split()[300:309])) + " unseen"), (7, "one unseen"), (8, " ".join(texts[12].split()[400:430:3]))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     pattern = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     windows = {}
@@ -197,20 +198,24 @@ def test_contamination_matches_plain_python(spark, documents):
         w = words(lower(t), pattern)
         for i in range(max(len(w) - 9, 1) if w else 0):
             windows.setdefault(tuple(w[i:i + 10]), set()).add(str(k))
-    want = Counter()
-    for r in documents.collect():
-        w, hit, found = words(lower(r.text), pattern), set(), set()
+    want, rows = Counter(), documents.collect()
+    counts = Counter(word for r in rows for word in words(lower(r.text), pattern))
+    for r in rows:
+        w, hit, found, near = words(lower(r.text), pattern), set(), set(), set()
         for phrase, ids in windows.items():
             for i in range(len(w) - len(phrase) + 1):
                 if tuple(w[i:i + len(phrase)]) == phrase:
                     hit.update(range(i, i + len(phrase)))
                     found |= ids
-        want[(r.doc_id, len(w), len(hit), tuple(sorted(found)))] += 1
+            rare = set(sorted((t for t in set(phrase) if counts[t]), key=lambda t: (counts[t], t))[:2])
+            if len(rare) == 2 and any(rare <= run and len(run & set(phrase)) >= 0.8 * len(set(phrase))
+                                      for run in (set(w[i:i + 20]) for i in range(len(w)))):
+                near |= ids
+        want[(r.doc_id, len(w), len(hit), tuple(sorted(found)), tuple(sorted(found | near)))] += 1
     index = contamination.build_index(documents, benchmark)
-    got = contamination.mark_contamination(documents, index).select("document.doc_id", "n_words", "n_hit", "items").collect()
-    assert Counter((a, b, c, tuple(d)) for a, b, c, d in got) == want
-    near = {r.item_id for r in contamination.proximity_matches(index).collect()}
-    assert {"1", "2"} <= near and "5" not in near
+    got = contamination.mark_contamination(documents, index).select("document.doc_id", "n_words", "n_hit", "items", "near_items").collect()
+    assert Counter((a, b, c, tuple(d), tuple(e)) for a, b, c, d, e in got) == want
+    assert {"1", "2", "6"} <= {item for r in got for item in r.near_items} and "6" not in {item for r in got for item in r.items}
 
 
 def test_mix_meets_targets_and_repeats(spark, documents):
