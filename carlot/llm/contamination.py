@@ -114,17 +114,15 @@ def phrase_candidates(index: PhraseIndex) -> DataFrame:
 
 
 def proximity_candidates(index: PhraseIndex) -> DataFrame:
-    """``text_key, window_id, start, rare``: stretches of twice ``NEAR_WORDS`` words with both rare terms of a window.
+    """``text_key, window_id, start``: stretches of twice ``NEAR_WORDS`` words with both rare terms of a window.
 
     The stretches overlap by half, so any run of ``NEAR_WORDS`` words lies in one.
     """
-    half = F.floor(F.col("position") / NEAR_WORDS)
-    term = lambda k: F.max(F.when(F.col("near") == k, F.col("term")))
-    return (index.postings.join(index.terms.where("near > 0"), "term")
-            .select("text_key", "window_id", "near", "term", F.explode(F.array(half - 1, half)).alias("half")).where("half >= 0")
-            .groupBy("text_key", "window_id", "half").agg(F.array(term(1), term(2)).alias("rare"))
-            .where("rare[0] IS NOT NULL AND rare[1] IS NOT NULL")
-            .select("text_key", "window_id", (F.col("half") * NEAR_WORDS).cast("int").alias("start"), "rare"))
+    halves = lambda k: F.collect_set(F.when(F.col("near") == k, F.floor(F.col("position") / NEAR_WORDS).cast("int"))).alias(f"of_{k}")
+    begins = lambda k: F.array_union(f"of_{k}", F.transform(f"of_{k}", lambda half: half - 1))
+    return (index.postings.join(index.terms.where("near > 0"), "term").groupBy("text_key", "window_id").agg(halves(1), halves(2))
+            .select("text_key", "window_id", F.explode(F.array_intersect(begins(1), begins(2))).alias("half")).where("half >= 0")
+            .select("text_key", "window_id", (F.col("half") * NEAR_WORDS).alias("start")))
 
 
 def _stands_near(words: Column, candidate: Column) -> Column:
@@ -141,10 +139,12 @@ def mark_contamination(documents: DataFrame, index: PhraseIndex, proximity: bool
     ``near_items`` are the items found and those with a window of which most words stand near each other;
     without ``proximity`` only the former are searched.
     """
-    places = phrase_candidates(index).withColumn("rare", F.lit(None).cast("array<string>"))
+    places = phrase_candidates(index).withColumn("by_words", F.lit(False))
     if proximity:
-        places = places.unionByName(proximity_candidates(index))
-    candidates = materialize(places.join(index.windows, "window_id").groupBy("text_key")
+        places = places.unionByName(proximity_candidates(index).withColumn("by_words", F.lit(True)))
+    pairs = index.terms.where("near > 0").groupBy("window_id").agg(F.collect_list("term").alias("pair"))
+    candidates = materialize(places.join(index.windows.join(pairs, "window_id", "left"), "window_id")
+                             .withColumn("rare", F.when(F.col("by_words"), F.col("pair"))).groupBy("text_key")
                              .agg(F.collect_list(F.struct("start", "phrase", "items", "rare")).alias("candidates")))
     words = F.col("words")
     found = F.coalesce("candidates", F.array().cast(candidates.schema["candidates"].dataType))
