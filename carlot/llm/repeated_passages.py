@@ -136,9 +136,10 @@ def _search_shards(runs: DataFrame) -> DataFrame:
     """``run, repeated``: for each run a bit mask of the windows that occur twice, by an index per partition."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        batches = [batch for batch in batches if batch.num_rows]
+        if not batches:
             return
+        table = pa.Table.from_batches(batches)
         offsets, words = split_words(table["words"].combine_chunks())
         codes = words.dictionary_encode()
         # Symbol 0 ends each run, so no match crosses from one to the next.
