@@ -125,8 +125,17 @@ def backfill(spark: SparkSession, sources: dict[str, DataFrame], layout: Layout,
         spec, table, _ = FACTS[name]
         lakes = [read_lake(spark, layout, t) for t in (table, "customers", "car_models")]
         fact, rejects = _split_classified(store(fx.classify_facts(*lakes, spec, scope), name), spec)
-        write_partitions(fact.hint("rebalance", *spec.partition_columns), layout.fact(name), spec.partition_columns)
-        write_partitions(rejects, layout.rejects(name), ["load_date"])
+        _replace_table(fact.hint("rebalance", *spec.partition_columns), read_fact(spark, layout, name), layout.fact(name), spec.partition_columns)
+        _replace_table(rejects, read_rejects(spark, layout, name), layout.rejects(name), ["load_date"])
+
+
+def _replace_table(rows: DataFrame, stored: DataFrame, path: str, columns) -> None:
+    """Make ``rows`` the whole table; a partition of the ``stored`` one that gets no rows ends up empty."""
+    dates = lambda df: {tuple(r) for r in df.select(*columns).distinct().collect()}
+    before = dates(stored)
+    write_partitions(rows, path, columns)
+    for old in before - dates(rows) if before else ():
+        replace_partition(rows.limit(0), path, dict(zip(columns, old)))
 
 
 def batch_report(spark: SparkSession, layout: Layout, runs) -> DataFrame:

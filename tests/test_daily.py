@@ -131,6 +131,21 @@ def test_month_written_with_or_without_zero_reads_as_one_partition(spark, tmp_pa
     assert sorted(r[0] for r in df.where("month = 2 AND day = 1").select("id").collect()) == [1, 2]
 
 
+def test_repeated_backfill_clears_dates_without_rows(spark, sources, tmp_path):
+    layout = daily.Layout(str(tmp_path))
+    daily.backfill(spark, sources, layout, RUNS[:3])
+    tables = lambda at: [rows_of(read(spark, at, name).collect()) for name in daily.FACTS for read in (daily.read_fact, daily.read_rejects)]
+    # Same-day scope keeps only customers and models loaded that day, so later dates lose facts.
+    daily.backfill(spark, sources, layout, RUNS[:3], "same_day")
+    fresh = daily.Layout(str(tmp_path / "fresh"))
+    daily.backfill(spark, sources, fresh, RUNS[:3], "same_day")
+    assert tables(layout) == tables(fresh)
+    stored = daily.read_fact(spark, layout, "transaction_fact")
+    columns = [f"transaction_{part}" for part in ("year", "month", "day")]
+    daily._replace_table(spark.createDataFrame([], stored.schema), stored, layout.fact("transaction_fact"), columns)
+    assert daily.read_fact(spark, layout, "transaction_fact").count() == 0
+
+
 def test_empty_day_scan(spark, tmp_path):
     from carlot.schemas import lake_schema
     from carlot.sources.lake import scan_day
