@@ -11,6 +11,9 @@ from carlot.workspace import store
 # How much a customer's own purchases of a brand count beside the general demand for a name; zero leaves only demand.
 BRAND_WEIGHTS = (0.0, 0.01, 0.03, 0.1, 0.3, 1.0)
 
+# A task ranks some tens of rows for each name bought.
+BOUGHT_PER_TASK = 50_000
+
 
 def rank_offers(bought: DataFrame, weights: tuple[float, ...], k: int = 5) -> DataFrame:
     """The ``k`` best names that each customer has not bought yet, for each weight: ``weight, customer_id, rank, model_name``.
@@ -25,6 +28,9 @@ def rank_offers(bought: DataFrame, weights: tuple[float, ...], k: int = 5) -> Da
     order of names is the same for everyone, and a brand's own purchases only
     ever raise it, so the best ``k`` are among the first names of each brand
     bought and the first names overall: as many as were bought, and ``k`` more.
+
+    The names bought are dealt out by customer once. Places, names and ranks are
+    then worked out where they lie, since there are many times more of them.
     """
     pairs = store(bought.groupBy("customer_id", "model_name").agg(F.count(F.lit(1)).alias("n"))
                   .withColumn("brand", F.lower(brand_of(F.col("model_name")))), "bought")
@@ -35,21 +41,33 @@ def rank_offers(bought: DataFrame, weights: tuple[float, ...], k: int = 5) -> Da
         F.row_number().over(Window.partitionBy("brand").orderBy(*order)).alias("brand_place"),
         F.row_number().over(Window.orderBy(*order)).alias("place"),
         F.sum("buyers").over(Window.partitionBy()).alias("all_buyers")), "names")
+    listed = names.select(F.explode(F.array(
+        F.struct(F.lit(True).alias("of_brand"), "brand", F.col("brand_place").alias("at")),
+        F.struct(F.lit(False).alias("of_brand"), F.lit("").alias("brand"), F.col("place").alias("at")))).alias("list"),
+        F.col("model_name").alias("name"), "buyers", (F.col("all_buyers") / F.col("brand_buyers")).alias("rarity")).select("list.*", "name", "buyers", "rarity")
 
-    def first_places(*keys: str) -> DataFrame:
-        of_group = pairs.groupBy("customer_id", *keys).agg(F.sum("n").alias("own"), F.count(F.lit(1)).alias("names"))
-        return of_group.withColumn("at", F.explode(F.sequence(F.lit(1), (F.col("names") + k).cast("int"))))
+    # The i-th name bought, of a brand and overall, stands for the i-th place of that list, and the last one for k more.
+    customer, brand = Window.partitionBy("customer_id"), Window.partitionBy("customer_id", "brand")
+    counted = pairs.repartition(1 + pairs.count() // BOUGHT_PER_TASK, "customer_id").select(
+        "customer_id", "model_name", "brand", F.sum("n").over(brand).alias("own"),
+        F.row_number().over(brand.orderBy("model_name")).alias("brand_i"), F.count(F.lit(1)).over(brand).cast("int").alias("brand_names"),
+        F.row_number().over(customer.orderBy("brand", "model_name")).alias("i"), F.count(F.lit(1)).over(customer).cast("int").alias("names"))
 
-    def candidates(places: DataFrame, own: Column) -> DataFrame:
-        pull = F.col("all_buyers") * own / F.col("brand_buyers")
-        return places.select("customer_id", "model_name", "buyers", pull.alias("pull"), F.lit(False).alias("has"))
+    def places(of_brand: bool, brand: Column, i: str, n: str, own: Column) -> Column:
+        upto = F.col(i) + F.when(F.col(i) == F.col(n), k).otherwise(0)
+        return F.transform(F.sequence(i, upto), lambda at: F.struct(
+            F.lit(of_brand).alias("of_brand"), brand.alias("brand"), at.alias("at"), own.alias("own"), F.lit(None).cast("string").alias("has")))
 
-    by_brand = first_places("brand").join(names.withColumnRenamed("brand_place", "at"), ["brand", "at"])
-    overall = first_places().join(names.withColumnRenamed("place", "at"), "at")
-    has = pairs.select("customer_id", "model_name", F.lit(0).cast("long").alias("buyers"), F.lit(0.0).alias("pull"), F.lit(True).alias("has"))
-    left = (candidates(by_brand, F.col("own")).unionByName(candidates(overall, F.lit(0))).unionByName(has)
-            .groupBy("customer_id", "model_name").agg(F.max("buyers").alias("buyers"), F.max("pull").alias("pull"), F.max("has").alias("has"))
-            .where("NOT has"))
+    # A name bought has no place in the lists, so it is joined to nothing.
+    has = F.array(F.struct(F.lit(True).alias("of_brand"), F.col("brand"), (-F.col("i")).alias("at"), F.lit(0).cast("long").alias("own"),
+                           F.col("model_name").alias("has")))
+    looked_up = counted.select("customer_id", F.explode(F.concat(
+        has, places(True, F.col("brand"), "brand_i", "brand_names", F.col("own")),
+        places(False, F.lit(""), "i", "names", F.lit(0).cast("long")))).alias("p")).select("customer_id", "p.*")
+    left = (looked_up.join(listed, ["of_brand", "brand", "at"], "left")
+            .select("customer_id", F.coalesce("has", "name").alias("model_name"), "buyers", (F.col("own") * F.col("rarity")).alias("pull"), "has")
+            .where("model_name IS NOT NULL").groupBy("customer_id", "model_name")
+            .agg(F.max("buyers").alias("buyers"), F.max("pull").alias("pull"), F.max("has").alias("has")).where("has IS NULL"))
     scored = left.withColumn("weight", F.explode(F.array(*map(F.lit, weights)))).withColumn(
         "score", F.col("buyers") * (1 + F.col("weight") * F.col("pull")))
     best = Window.partitionBy("customer_id", "weight").orderBy(F.col("score").desc(), F.col("model_name"))

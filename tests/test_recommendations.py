@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carlot.functions.dates import parts_to_date
+from carlot.operators import offers
 from carlot.operators.offers import learn_brand_weight, rank_offers
 from carlot.plans import recommendations
 from carlot.plans.warehouse import Warehouse
@@ -65,3 +66,11 @@ def test_june_purchases_confirm_the_offers(spark, scale):
     same = list(plain_offers(list(known), 0.0)) if scale == "odd" else [tuple(r) for r in rank_offers(fact.where(learned), (0.0,)).collect()]
     popular = sum((c, n) in later for _, c, _, n in same)
     assert sum((c, n) in later for c, _, n in got) >= 0.9 * popular
+
+
+def test_customers_are_dealt_out_once(spark, capsys, monkeypatch):
+    monkeypatch.setattr(offers, "BOUGHT_PER_TASK", 10)
+    # Made-up purchases. Their places and weighted offers are many times more rows and must not be moved again.
+    bought = spark.createDataFrame([(c, f"Aa {c % 7}") for c in range(50)], "customer_id long, model_name string")
+    rank_offers(bought, WEIGHTS).explain()
+    assert capsys.readouterr().out.count("hashpartitioning(customer_id") == 1
