@@ -79,17 +79,38 @@ def stream_lake(source: DataFrame, paths: StreamPaths, key: str = "id", ts: str
     return run_to_completion(writer)
 
 
+# Keys of more than this part of a batch's rows are joined without moving the rows; there can be no more keys than its inverse.
+COMMON_SHARE = 1 / 200
+
+
+def _with_names(rows: DataFrame, names: DataFrame, key: str) -> DataFrame:
+    """``rows`` joined to ``names`` on ``key``; the names of very common keys go to every task.
+
+    Otherwise all sales to the walk-in customer would meet in one task.
+    """
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col(key).isNotNull())
+    # At most 200 keys.
+    common = [r[key] for r in counts.where(F.col("n") > rows.count() * COMMON_SHARE).select(key).collect()]
+    if not common:
+        return rows.join(names, key)
+    is_common = F.col(key).isin(common)
+    return rows.where(is_common).join(F.broadcast(names.where(is_common)), key).unionByName(rows.where(~is_common).join(names.where(~is_common), key))
+
+
 def stream_fact(transactions: DataFrame, customers: DataFrame, car_models: DataFrame, paths: StreamPaths):
     """Enrich streamed transactions with names from the current dimensions; land each id once."""
     cust = customers.select(F.col("id").alias("customer_id"), "customer_name")
     models = car_models.select(F.col("id").alias("model_id"), "model_name")
-    enriched = transactions.join(cust, "customer_id").join(models, "model_id").select(
-        "customer_id", "customer_name", "model_id", "model_name", F.col("id").alias("transaction_id"),
-        "amount", "payment_method",
-        *[c.alias(n) for n, c in split_date(F.to_date("created_at"), "transaction_").items()])
     parts = ("transaction_year", "transaction_month", "transaction_day")
-    writer = (enriched.writeStream.option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda df, _: _append_new(df, paths.output, "transaction_id", parts)))
+
+    def append(batch: DataFrame, _: int) -> None:
+        enriched = _with_names(batch, cust, "customer_id").join(models, "model_id").select(
+            "customer_id", "customer_name", "model_id", "model_name", F.col("id").alias("transaction_id"),
+            "amount", "payment_method",
+            *[c.alias(n) for n, c in split_date(F.to_date("created_at"), "transaction_").items()])
+        _append_new(enriched, paths.output, "transaction_id", parts)
+
+    writer = transactions.writeStream.option("checkpointLocation", paths.checkpoint).foreachBatch(append)
     return run_to_completion(writer)
 
 

@@ -112,3 +112,22 @@ def test_watermark_across_batches_keeps_every_on_time_row(spark, tmp_path):
             if r.on_time == r.total:
                 exact = rows.loc[rows["day"] == day, "amount"].dropna().sum()
                 assert got[day][1] == exact
+
+
+def test_a_very_common_customer_is_spread_over_tasks(spark):
+    # Made-up sales, most of them to one customer.
+    sales = spark.range(0, 8000, 1, 8).select("id", F.when(F.col("id") % 10 < 7, 1).when(F.col("id") % 10 == 7, None).otherwise(F.col("id")).alias("customer_id"))
+    names = spark.range(0, 8000, 2).union(spark.range(1, 2)).select(F.col("id").alias("customer_id"), F.concat(F.lit("n"), "id").alias("customer_name"))
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        joined = jobs._with_names(sales, names, "customer_id")
+        tasks = joined.groupBy(F.spark_partition_id().alias("task")).count().collect()
+        assert max(t["count"] for t in tasks) < 1000
+        assert sorted(joined.select("id", "customer_id", "customer_name").collect()) == sorted(
+            sales.join(names, "customer_id").select("id", "customer_id", "customer_name").collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
