@@ -177,12 +177,12 @@ def write_lake(df: DataFrame, lake_path: str) -> None:
     df.write.partitionBy(*LAKE_PARTITION_COLUMNS).mode("append").parquet(lake_path)
 
 
-def write_lake_balanced(df: DataFrame, lake_path: str) -> None:
-    """Write a many-day load, letting adaptive execution size the files of each day.
+def write_lake_span(df: DataFrame, lake_path: str) -> None:
+    """Write a many-day load from ``replay_many``, whose tasks hold few days each.
 
     The days it holds are replaced, so repeating a load leaves the same rows.
     """
-    (df.hint("rebalance", *LAKE_PARTITION_COLUMNS).write.partitionBy(*LAKE_PARTITION_COLUMNS)
+    (df.write.partitionBy(*LAKE_PARTITION_COLUMNS)
      .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(lake_path))
 
 
@@ -242,14 +242,20 @@ def _with_plan(source: DataFrame, plan: DataFrame, ts: str) -> DataFrame:
     return source.join(F.broadcast(plan), F.to_date(F.col(ts)) == plan["commit_day"], "inner")
 
 
-def replay_with_plan(source: DataFrame, plan: DataFrame, key: str = "id", ts: str = "created_at") -> DataFrame:
-    """Apply a table's load plan: source columns plus year, month, day of the load date."""
+def replay_with_plan(source: DataFrame, plan: DataFrame, key: str = "id", ts: str = "created_at", in_order: bool = False) -> DataFrame:
+    """Apply a table's load plan: source columns plus year, month, day of the load date.
+
+    With ``in_order`` the rows are dealt out by ranges of the key. Insert-only
+    runs load ever larger keys, so a load date's rows then lie together and can
+    be written without moving them again.
+    """
     loaded = _with_plan(source, plan.select("commit_day", "load_date", "mark"), ts).where(
         F.col("mark").isNull() | (F.col(key) > F.col("mark")))
     # One row per key. De-duplicating on the key alone keeps the lake's key
     # unique and lets Spark read only the columns a consumer uses; its hash
     # partitioning by key also serves later joins on the key.
-    loaded = loaded.select(*source.columns, "load_date").dropDuplicates([key])
+    loaded = loaded.select(*source.columns, "load_date")
+    loaded = (loaded.repartitionByRange(key) if in_order else loaded).dropDuplicates([key])
     return loaded.select(*source.columns, *split_date(F.col("load_date")).values()).toDF(
         *source.columns, *LAKE_PARTITION_COLUMNS)
 
@@ -266,11 +272,10 @@ def replay_ingest(source: DataFrame, runs, key: str = "id", ts: str = "created_a
     return replay_with_plan(source, materialize(load_plan(source, runs, key, ts, catch_late)), key, ts)
 
 
-def replay_many(sources: dict[str, DataFrame], runs, key: str = "id", ts: str = "created_at",
-                catch_late: bool = False) -> dict[str, DataFrame]:
-    """``replay_ingest`` for several tables, planning all of them in one job."""
-    plans = materialize(load_plans(sources, runs, key, ts, catch_late))
-    return {name: replay_with_plan(src, plans.where(F.col("table") == name), key, ts)
+def replay_many(sources: dict[str, DataFrame], runs, key: str = "id", ts: str = "created_at") -> dict[str, DataFrame]:
+    """``replay_ingest`` for several tables, planning all of them in one job; their rows come in key order, to be stored."""
+    plans = materialize(load_plans(sources, runs, key, ts))
+    return {name: replay_with_plan(src, plans.where(F.col("table") == name), key, ts, in_order=True)
             for name, src in sources.items()}
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carlot.functions.dates import date_range, parse_run_date, parts_to_date
 from carlot.operators import facts as fx
-from carlot.operators.ingest import incremental_ingest, partition_dates, record_load, replay_many, write_lake_balanced
+from carlot.operators.ingest import incremental_ingest, partition_dates, record_load, replay_many, write_lake_span
 from carlot.schemas import (REVIEW_FACT_SCHEMA, SOURCE_TABLES, TRANSACTION_FACT_SCHEMA, lake_schema)
 from carlot.plans.warehouse import SPAN_END, SPAN_START, fact_sql, lake_sql
 from carlot.sources.lake import replace_partition, scan_day, scan_partitioned, write_partitions
@@ -118,14 +118,15 @@ def backfill(spark: SparkSession, sources: dict[str, DataFrame], layout: Layout,
             raise ValueError(f"the lake of {t} already holds {dt.date(*other)}, which is not among the dates to backfill")
     for t, lake in replay_many(sources, runs).items():
         written = Observation()
-        write_lake_balanced(lake.observe(written, F.max("id").alias("mark")), layout.lake(t))
+        write_lake_span(lake.observe(written, F.max("id").alias("mark")), layout.lake(t))
         if written.get["mark"] is not None:
             record_load(spark, layout.lake(t), max(runs), written.get["mark"])
     for name in names:
         spec, table, _ = FACTS[name]
         lakes = [read_lake(spark, layout, t) for t in (table, "customers", "car_models")]
-        fact, rejects = _split_classified(store(fx.classify_facts(*lakes, spec, scope), name), spec)
-        _replace_table(fact.hint("rebalance", *spec.partition_columns), read_fact(spark, layout, name), layout.fact(name), spec.partition_columns)
+        # Stored by date, so that neither write moves the rows again.
+        fact, rejects = _split_classified(store(fx.classify_facts(*lakes, spec, scope).hint("rebalance", "load_date"), name), spec)
+        _replace_table(fact, read_fact(spark, layout, name), layout.fact(name), spec.partition_columns)
         _replace_table(rejects, read_rejects(spark, layout, name), layout.rejects(name), ["load_date"])
 
 
@@ -175,7 +176,7 @@ def _seeded_layout(spark: SparkSession, source_root: str, tables=None) -> Layout
         backfill(spark, {t: sources[t] for t in SOURCE_TABLES}, layout, date_range(*SPAN))
     else:
         for t, lake in replay_many({t: sources[t] for t in tables}, date_range(*SPAN)).items():
-            write_lake_balanced(lake, layout.lake(t))
+            write_lake_span(lake, layout.lake(t))
     return layout
 
 

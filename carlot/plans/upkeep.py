@@ -22,12 +22,23 @@ from carlot.workspace import new_work_dir, store
 DIMENSIONS = ("customers", "car_models")
 
 
+# Ids sent to every task: some 400 MB in each executor at most.
+MAX_SENT_IDS = 5_000_000
+
+
 # ---------------------------------------------------------------- late rows
 
+def _rows_without(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``rows`` whose id is not among ``known``; whole rows are moved only if very many are left."""
+    ids = store(rows.select("id").join(known, "id", "left_anti").distinct().withColumnRenamed("id", "left_id"), "left")
+    few = ids.count() <= MAX_SENT_IDS
+    return rows.join(F.broadcast(ids) if few else ids, F.col("id").eqNullSafe(F.col("left_id")), "left_semi")
+
+
 def load_missed_rows(spark: SparkSession, source: DataFrame, layout: Layout, table: str, upto) -> None:
     """Append the rows committed up to the date ``upto`` whose id the lake lacks, stamped with their commit date."""
     lake = read_lake(spark, layout, table)
-    missed = store(visible_rows(source, upto).join(lake.select("id"), "id", "left_anti").select(*source.columns).dropDuplicates(["id"]), "missed")
+    missed = store(_rows_without(visible_rows(source, upto), lake.select("id")).dropDuplicates(["id"]), "missed")
     if not missed.isEmpty():
         write_lake(missed.withColumns(split_date(F.to_date("created_at"))), layout.lake(table))
 
@@ -43,7 +54,7 @@ def extend_fact(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
     spec, table, _ = FACTS[name]
     fact = read_fact(spark, layout, name)
     lake, customers, models = (read_lake(spark, layout, t) for t in (table, *DIMENSIONS))
-    without = lake.join(fact.select(F.col(spec.key_alias).alias("id")), "id", "left_anti").select(*lake.columns)
+    without = _rows_without(lake, fact.select(F.col(spec.key_alias).alias("id")))
     matched = store(fx.classify_facts(without, customers, models, spec), name)
     gained = matched.where("reject_reason IS NULL")
     if not gained.isEmpty():

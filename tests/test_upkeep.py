@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carlot.functions.dates import date_range
+from carlot.operators.ingest import replay_many
 from carlot.plans import archive, customers, daily, reconciliation, reviews, sales, upkeep
 from carlot.sources.tables import read_source
 from conftest import assert_same_rows, data_dir, rows_of
@@ -136,3 +137,20 @@ def test_persons_add_up_and_average_over_reviews(spark):
     got = {r.cluster_id: tuple(r)[1:] for r in customers.person_profiles(clusters, bought, rated).collect()}
     assert got[1] == (2, 2, 5, 4, 7 / 3, dt.date(2024, 1, 2), dt.date(2024, 2, 1))
     assert got[3] == (1, 0, None, 0, None, None, None)
+
+
+def test_only_ids_are_moved_to_find_missing_rows(spark, sources, capsys):
+    # Made-up rows, one of them without an id.
+    rows = spark.createDataFrame([(i if i else None, f"text {i}") for i in range(40)], "id long, comment string")
+    left = upkeep._rows_without(rows, spark.range(5, 40))
+    assert {r["comment"] for r in left.collect()} == {f"text {i}" for i in range(5)}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left.explain()
+        assert "hashpartitioning" not in capsys.readouterr().out
+        replay_many({"reviews": sources["reviews"]}, RUNS)["reviews"].explain()
+        plan = capsys.readouterr().out
+        assert plan.count("rangepartitioning(id") == 1 and "hashpartitioning" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
