@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carlot.llm.words import hash_words, mix, pieces, split_words
+from carlot.workspace import write_and_free
 
 # Words (or pairs) above this part of all tokens are broadcast; there can be no more of them than this.
 COMMON = 200_000
@@ -127,7 +128,7 @@ def train_katz(documents: DataFrame, folder: str, common: int = COMMON) -> KatzM
     spark = documents.sparkSession
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        write_and_free(df, f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     unigrams = stored(_count(documents, ["word"], lambda tokens: ([tokens], tokens)), "unigrams")

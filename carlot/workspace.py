@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+FREE_SHUFFLES_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -53,6 +54,24 @@ def materialize(df):
         df.unpersist()
 
 
+def write_and_free(df, folder: str) -> None:
+    """Write ``df`` as Parquet and free the shuffle files behind it.
+
+    Spark otherwise keeps them until the driver happens to collect its garbage,
+    so that a job of many stages fills the disk with files nothing reads again.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES_CONF, None)
+    conf.set(FREE_SHUFFLES_CONF, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        if before is None:
+            conf.unset(FREE_SHUFFLES_CONF)
+        else:
+            conf.set(FREE_SHUFFLES_CONF, before)
+
+
 def store(df, name: str = "stage"):
     """Write ``df`` as Parquet to the shared checkpoint folder and read it back.
 

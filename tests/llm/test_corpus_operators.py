@@ -8,6 +8,7 @@ import gzip
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from carlot.llm import (contamination, fm_index, katz, language_id, line_quality, mixing, near_duplicates, repeated_passages,
                         stages, toxicity, url_filter, warc)
 from carlot.llm.url_filter import UrlRule
+from carlot.workspace import FREE_SHUFFLES_CONF, write_and_free
 
 WORD = r"[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, lang string, source string, score string, words int"
@@ -324,3 +326,19 @@ def test_toxicity_of_held_out_texts(spark):
     odd = spark.createDataFrame([(1, None), (None, "")], "doc_id long, text string")
     assert toxicity.score_toxicity(odd, model).where(F.col("score").between(0, 1)).count() == 2
     assert toxicity.train_toxicity(df, df.where("false").select("doc_id", "toxic")) is None
+
+
+def test_written_tables_leave_no_shuffle_files(spark, tmp_path):
+    def shuffled_files():
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (blocks.apply(i).getName() for i in range(blocks.size())) if name.startswith("shuffle_")}
+
+    before, setting = shuffled_files(), spark.conf.get(FREE_SHUFFLES_CONF, None)
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    write_and_free(counts, str(tmp_path / "counts"))
+    deadline = time.time() + 20
+    while shuffled_files() - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not shuffled_files() - before
+    assert spark.conf.get(FREE_SHUFFLES_CONF, None) == setting
+    assert spark.read.parquet(str(tmp_path / "counts")).count() == 7
