@@ -10,6 +10,7 @@ import random
 import re
 import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from carlot.llm import (contamination, fm_index, katz, language_id, line_quality, mixing, near_duplicates, repeated_passages,
                         stages, toxicity, url_filter, warc)
 from carlot.llm.url_filter import UrlRule
-from carlot.workspace import FREE_SHUFFLES_CONF, write_and_free
+from carlot.workspace import FREE_SHUFFLES_CONF, new_work_dir, write_and_free
 
 WORD = r"[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, lang string, source string, score string, words int"
@@ -287,6 +288,17 @@ def test_language_model_scores(spark, documents, tmp_path, common):
     assert all(r[-1] < 0 for r in got)
 
 
+def test_language_model_takes_little_disk(spark, tmp_path):
+    def stored():
+        return sum(f.stat().st_size for folder in (tmp_path, Path(new_work_dir(spark, "x").removeprefix("file:")).parent) for f in folder.rglob("*.parquet"))
+
+    rng, before = random.Random(4), stored()
+    texts = [[f"w{rng.randrange(3000)}" for _ in range(500)] for _ in range(400)]
+    documents = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    katz.train_katz(documents, str(tmp_path / "model"))
+    assert stored() - before < 15 * len({pair for t in texts for pair in zip(t, t[1:])})
+
+
 def test_url_rules_and_verdicts(spark):
     rules = [UrlRule("com", "/", "allow"), UrlRule("bad.com", "/x/", "block")]
     rows = [(1, "http://A.bad.com/x/1"), (2, "https://notbad.com/x/1"), (3, None), (4, "no host"), (5, "http://bad.com"), (6, "h://o.org/x?a=1")]
